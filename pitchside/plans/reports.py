@@ -195,3 +195,78 @@ def stat_consistency_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def club_stats_history(spark: SparkSession, folder: str) -> DataFrame:
     return target.club_stats_history(tables.target(spark, folder))
+
+
+# -- load history ---------------------------------------------------------------------------------
+
+from pitchside.operators import clubs, loads, models  # noqa: E402
+from pitchside.operators.coerce import coerce_to_target as _coerce  # noqa: E402
+from pitchside.functions.paths import folder_date  # noqa: E402
+
+
+def target_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.target_lineage(tables.target(spark, folder), tables.load_history(spark, folder))
+
+
+def duplicate_loads_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.duplicate_loads_audit(tables.target(spark, folder), tables.load_history(spark, folder))
+
+
+def retry_failed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.retry_failed_loads(tables.listing(spark, folder), tables.load_history(spark, folder))
+
+
+def keep_latest_load_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.keep_latest_load_per_file(tables.target(spark, folder), tables.load_history(spark, folder))
+
+
+def accepted_in_place(spark: SparkSession, folder: str, keep=("object_key", "record_no")) -> DataFrame:
+    """Accepted typed rows of the objects read in place, with ``keep`` columns."""
+    d = in_place_deliveries(spark, folder)
+    coerced = _coerce(d.mapped(keep=keep), keep=keep)
+    return coerced.where(F.col("error").isNull()).drop("error")
+
+
+def reconcile_source_target(spark: SparkSession, folder: str) -> DataFrame:
+    per_object = accepted_in_place(spark, folder).groupBy("object_key").agg(F.count(F.lit(1)).alias("n_accepted"))
+    return loads.reconcile_source_target(
+        tables.listing(spark, folder), tables.load_history(spark, folder), tables.target(spark, folder), per_object
+    )
+
+
+# -- clubs across deliveries ----------------------------------------------------------------------
+
+
+def dated_accepted_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows of in-place objects with dated keys, with ``folder_date``
+    and the object's ``last_modified``."""
+    rows = accepted_in_place(spark, folder, keep=("object_key", "record_no", "last_modified"))
+    return rows.withColumn("folder_date", folder_date("object_key")).where(F.col("folder_date").isNotNull())
+
+
+def club_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    return clubs.club_first_last_seen(dated_accepted_rows(spark, folder))
+
+
+def matches_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    return clubs.matches_regressions(dated_accepted_rows(spark, folder))
+
+
+def sample_rows_per_file(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    return clubs.sample_rows_per_file(accepted_in_place(spark, folder), seed=seed)
+
+
+def club_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return clubs.club_name_conflicts(tables.target(spark, folder))
+
+
+def club_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return clubs.club_identity_resolution(spark, tables.target(spark, folder))
+
+
+def win_share_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.win_share_regression(tables.target(spark, folder))
+
+
+def style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.style_clusters(tables.target(spark, folder))
