@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark
+NO_BREAK_SPACE = "\u00a0"
 
 # A comma separates fields only when an even number of quotes follows it;
 # possessive quantifiers keep the look-ahead linear in the record length.

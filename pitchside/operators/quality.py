@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.csv_text import (
     BOM,
+    NO_BREAK_SPACE,
     field_count,
     has_quoted_line_break,
     split_fields,
@@ -99,7 +100,7 @@ def encoding_anomalies(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> Data
     )
     flags = [
         F.col("t").contains(BOM).alias("has_bom"),
-        F.col("t").contains(" ").alias("has_nbsp"),
+        F.col("t").contains(NO_BREAK_SPACE).alias("has_nbsp"),
         F.col("t").rlike("[\\x00-\\x09\\x0B-\\x1F]").alias("has_control"),
     ]
     ascii_only = F.col("t").rlike("^[\\x00-\\x7F]*$")

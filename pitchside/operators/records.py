@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.csv_text import (
+    BOM,
     header_names,
     is_data_text,
     split_fields,
@@ -81,35 +82,55 @@ def header_records(records: DataFrame, objects: DataFrame, small: bool) -> DataF
     return hdr.select(
         "object_key",
         strip_bom(no_cr).alias("header_text"),
-        no_cr.startswith("﻿").alias("has_bom"),
+        no_cr.startswith(BOM).alias("has_bom"),
         header_names("text").alias("header"),
     )
 
 
-def file_layouts(records: DataFrame, objects: DataFrame, small: bool) -> DataFrame:
-    """One row per object of ``objects`` with its header and, for each
-    canonical column, the 1-based position of its source name in the
-    header (0 when absent; names match case-insensitively, first match
-    wins). ``mapped`` is true when all nine names are present; an object
-    without a header is unmapped. ``missing`` lists absent source names in
-    canonical order and spelling."""
-    hdr = header_records(records, objects, small)
+def header_layouts(hdr: DataFrame) -> DataFrame:
+    """Header records (from ``header_records``) with, for each canonical
+    column, the 1-based position of its source name in the header (0 when
+    absent; names match case-insensitively, first match wins)."""
     lower = F.transform(F.col("header"), lambda x: F.lower(x))
     positions = [
         F.coalesce(F.array_position(lower, F.lit(src.lower())), F.lit(0)).cast("int").alias(pos)
         for src, pos in zip(SOURCE_NAMES, POSITION_COLUMNS)
     ]
-    layouts = hdr.select("*", *positions)
-    joined = objects.join(layouts, "object_key", "left")
+    return hdr.select("*", *positions)
+
+
+def _finish_layouts(df: DataFrame) -> DataFrame:
     pos_cols = [F.coalesce(F.col(p), F.lit(0)).alias(p) for p in POSITION_COLUMNS]
     missing = F.filter(
         F.array(*[F.when(F.col(p) == 0, F.lit(src)) for src, p in zip(SOURCE_NAMES, POSITION_COLUMNS)]),
         lambda x: x.isNotNull(),
     )
-    out = joined.select(*[c for c in joined.columns if c not in POSITION_COLUMNS], *pos_cols)
+    out = df.select(*[c for c in df.columns if c not in POSITION_COLUMNS], *pos_cols)
     return out.withColumn("missing", missing).withColumn("mapped", F.size("missing") == 0)
 
 
+def file_layouts(records: DataFrame, objects: DataFrame, small: bool) -> DataFrame:
+    """One row per object of ``objects`` with its header, the position of
+    each source name, ``mapped`` (all nine names present; an object without
+    a header is unmapped) and ``missing`` (absent source names in canonical
+    order and spelling)."""
+    layouts = header_layouts(header_records(records, objects, small))
+    return _finish_layouts(objects.join(layouts, "object_key", "left"))
+
+
+def content_layouts(records: DataFrame) -> DataFrame:
+    """Layouts of every object that has content, whatever the listing says."""
+    hdr = records.where(F.col("record_no") == 1)
+    no_cr = strip_cr("text")
+    hdr = hdr.select(
+        "object_key",
+        strip_bom(no_cr).alias("header_text"),
+        no_cr.startswith(BOM).alias("has_bom"),
+        header_names("text").alias("header"),
+    )
+    return _finish_layouts(header_layouts(hdr))
+
+
 def data_records(records: DataFrame, layouts: DataFrame, small: bool) -> DataFrame:
     """Data records of the layouts' objects: record_no above 1 and non-empty
     once the trailing CR is removed, each with its file's layout."""
