@@ -53,7 +53,7 @@ def fields(text: str) -> list:
 
 def header(text: str) -> list:
     t = strip_cr(text)
-    if t.startswith("﻿"):
+    if t.startswith("\ufeff"):
         t = t[1:]
     return fields(t)
 
