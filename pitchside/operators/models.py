@@ -51,11 +51,11 @@ def win_share_regression(target: DataFrame, degree: int = 2) -> DataFrame:
 def holdout_quality(predictions: DataFrame) -> DataFrame:
     """Root-mean-square error on held-out rows against always predicting the
     training mean."""
-    train_mean = predictions.where(~F.col("holdout")).select(F.avg("label")).scalar()
+    train_mean = predictions.where(~F.col("holdout")).select(F.avg("label")).first()[0]
     hold = predictions.where("holdout")
     return hold.select(
         F.sqrt(F.avg((F.col("predicted") - F.col("label")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((train_mean - F.col("label")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((F.lit(train_mean) - F.col("label")) ** 2)).alias("baseline_rmse"),
         F.count(F.lit(1)).alias("n_holdout"),
     )
 

@@ -164,3 +164,31 @@ def clean_code(v):
         return None
     c = v.strip().upper()
     return c if re.fullmatch(r"[A-Z]{3}", c) else None
+
+
+def folder_date(key: str, prefix: str = "incoming/"):
+    import datetime as dt
+
+    m = re.fullmatch(re.escape(prefix) + r"([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([^/]+)", key)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(2)), int(m.group(3)), int(m.group(4)))
+    except ValueError:
+        return None
+
+
+def accepted_in_place(folder: str) -> pd.DataFrame:
+    """Accepted typed rows of the objects read in place, with key, record and
+    the object's write time."""
+    listing = load(folder, "bucket_objects")
+    lines = load(folder, "object_lines")
+    objects = in_place_read_set(listing)
+    mapped, _ = mapped_rows(objects, lines)
+    out = []
+    lm = dict(zip(objects.object_key, objects.last_modified))
+    for r in mapped.itertuples():
+        vals, err, _ = coerce_row([getattr(r, c) for c in CANON])
+        if err is None:
+            out.append([r.object_key, r.record_no, lm[r.object_key], *vals])
+    return pd.DataFrame(out, columns=["object_key", "record_no", "last_modified", *TARGET], dtype=object)
