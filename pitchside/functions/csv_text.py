@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"  # byte-order mark
 NO_BREAK_SPACE = "\u00a0"
 
-# A comma separates fields only when an even number of quotes follows it;
-# possessive quantifiers keep the look-ahead linear in the record length.
-FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# One field per match, each match starting at the comma that precedes it
+# (the record is given a leading comma), so no match is empty and Java's
+# matcher never skips a delimiter. A quoted field must close right before a
+# comma or the end; anything else is taken up to the next comma. The
+# pattern is a literal, compiled once per task; possessive quantifiers keep
+# long quoted text from deep regex recursion.
+FIELD_PATTERN = ',("(?:[^"]++|"")*+"(?=,|\\z)|[^,]*+)'
 
 
 def _col(c: str | Column) -> Column:
@@ -39,7 +43,7 @@ def strip_bom(text: str | Column) -> Column:
 
 def raw_fields(text: str | Column) -> Column:
     """The record's fields as written, quotes included, in order."""
-    return F.split(_col(text), FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(text)), F.lit(FIELD_PATTERN), 1)
 
 
 def _unquote(x: Column) -> Column:

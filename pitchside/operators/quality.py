@@ -59,7 +59,7 @@ def check_file_headers(deliveries: Deliveries) -> DataFrame:
 def ragged_records(deliveries: Deliveries) -> DataFrame:
     """Data records whose field count differs from their file's header."""
     data = deliveries.data().where(F.col("header_text").isNotNull())
-    expected = F.size(F.split(F.col("header_text"), ",(?=(?:[^\"]*+\"[^\"]*+\")*+[^\"]*+\\z)", -1))
+    expected = field_count(F.col("header_text"))
     actual = field_count(strip_cr("text"))
     return (
         data.select("object_key", "record_no", expected.cast("int").alias("expected"), actual.cast("int").alias("actual"))

@@ -145,12 +145,13 @@ def map_columns(data: DataFrame, keep: tuple[str, ...] = ("object_key", "record_
     without its trailing CR, is kept as ``raw_text``."""
     text = strip_cr("text")
     mapped = data.where("mapped").select(*keep, text.alias("raw_text"), *POSITION_COLUMNS)
-    fields = split_fields(F.col("raw_text"))
+    # Parse once per record; nine columns then pick from the parsed array.
+    parsed = mapped.select("*", split_fields(F.col("raw_text")).alias("_fields"))
     cols = [
-        trim_outer(F.when(F.col(p) > 0, F.try_element_at(fields, F.col(p)))).alias(c)
+        trim_outer(F.when(F.col(p) > 0, F.try_element_at(F.col("_fields"), F.col(p)))).alias(c)
         for c, p in zip(CANONICAL_NAMES, POSITION_COLUMNS)
     ]
-    return mapped.select(*keep, "raw_text", *cols)
+    return parsed.select(*keep, "raw_text", *cols)
 
 
 def select_rename(df: DataFrame, mapping=None) -> DataFrame:
