@@ -18,6 +18,7 @@ from pitchside.functions.paths import under_prefix
 from pitchside.functions.text import not_nfc
 from pitchside.functions.values import fails
 from pitchside.operators.coerce import first_error
+from pitchside.operators.parallelism import spread_records
 from pitchside.operators.records import POSITION_COLUMNS, Deliveries
 from pitchside.schema import (
     CANONICAL_NAMES,
@@ -82,7 +83,7 @@ def embedded_header_rows(deliveries: Deliveries) -> DataFrame:
 def multiline_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Records holding a line break inside a quoted field, with their line count."""
     text = strip_cr("text")
-    rows = records.where(under_prefix("object_key", prefix)).select("object_key", "record_no", text.alias("t"))
+    rows = spread_records(records.where(under_prefix("object_key", prefix))).select("object_key", "record_no", text.alias("t"))
     flagged = rows.where(F.col("t").rlike("[\\r\\n]") & has_quoted_line_break(F.col("t")))
     n_lines = (F.lit(1) + F.size(F.split(F.col("t"), "\n", -1)) - 1).cast("int")
     return flagged.select("object_key", "record_no", n_lines.alias("n_lines"))
@@ -95,7 +96,7 @@ def encoding_anomalies(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> Data
     Only non-ASCII text can be non-NFC, so the Python normalisation check
     runs on those records alone; ASCII records are settled in the JVM.
     """
-    rows = records.where(under_prefix("object_key", prefix)).select(
+    rows = spread_records(records.where(under_prefix("object_key", prefix))).select(
         "object_key", "record_no", strip_cr("text").alias("t")
     )
     flags = [

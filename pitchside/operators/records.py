@@ -26,6 +26,7 @@ from pitchside.functions.paths import file_basename, is_hidden_name, under_prefi
 from pitchside.functions.values import trim_outer
 from pitchside.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from pitchside.operators.landing import raw_zone_winners
+from pitchside.operators.parallelism import spread_records
 from pitchside.schema import (
     CANONICAL_NAMES,
     DEFAULT_PREFIX,
@@ -134,10 +135,22 @@ def content_layouts(records: DataFrame) -> DataFrame:
 def data_records(records: DataFrame, layouts: DataFrame, small: bool) -> DataFrame:
     """Data records of the layouts' objects: record_no above 1 and non-empty
     once the trailing CR is removed, each with its file's layout."""
-    recs = records.where((F.col("record_no") > 1) & is_data_text("text"))
+    recs = spread_records(records.where((F.col("record_no") > 1) & is_data_text("text")))
     return recs.join(_maybe_broadcast(layouts, small), "object_key", "inner")
 
 
+def parse_once(text) -> "F.Column":
+    """The record's fields, as a generator output so that each record is
+    parsed exactly once.
+
+    Nine columns and any later filter refer to the parsed array; a plain
+    projection would let the optimizer inline the parse into each of them
+    (and push filters below it). Exploding a one-element array keeps the
+    row count and is a barrier to both rewrites.
+    """
+    return F.explode(F.array(split_fields(text)))
+
+
 def map_columns(data: DataFrame, keep: tuple[str, ...] = ("object_key", "record_no")) -> DataFrame:
     """Mapped rows of mapped files: each canonical column takes the field under
     its source name in the file's own header (null when the record is
@@ -145,8 +158,7 @@ def map_columns(data: DataFrame, keep: tuple[str, ...] = ("object_key", "record_
     without its trailing CR, is kept as ``raw_text``."""
     text = strip_cr("text")
     mapped = data.where("mapped").select(*keep, text.alias("raw_text"), *POSITION_COLUMNS)
-    # Parse once per record; nine columns then pick from the parsed array.
-    parsed = mapped.select("*", split_fields(F.col("raw_text")).alias("_fields"))
+    parsed = mapped.select("*", parse_once(F.col("raw_text")).alias("_fields"))
     cols = [
         trim_outer(F.when(F.col(p) > 0, F.try_element_at(F.col("_fields"), F.col(p)))).alias(c)
         for c, p in zip(CANONICAL_NAMES, POSITION_COLUMNS)

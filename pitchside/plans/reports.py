@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.csv_text import is_data_text, split_fields, strip_cr
 from pitchside.functions.paths import is_folder_marker, under_prefix
 from pitchside.operators import coerce, deliveries, landing, quality, records, target
+from pitchside.operators.parallelism import spread_records
 from pitchside.schema import CANONICAL_NAMES, DEFAULT_PREFIX, UNREADABLE_STORAGE_CLASS
 from pitchside.sources import tables
 
@@ -79,7 +80,7 @@ def read_prefix_rows(spark: SparkSession, folder: str, prefix: str = DEFAULT_PRE
         & (F.col("storage_class") != UNREADABLE_STORAGE_CLASS)
     ).select("object_key")
     small = records.is_small(objs)
-    recs = tables.records(spark, folder).where((F.col("record_no") > 1) & is_data_text("text"))
+    recs = spread_records(tables.records(spark, folder).where((F.col("record_no") > 1) & is_data_text("text")))
     recs = recs.join(F.broadcast(objs) if small else objs, "object_key", "left_semi")
     return recs.select("object_key", "record_no", split_fields(strip_cr("text")).alias("fields"))
 
@@ -105,17 +106,23 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarise_rejects(rejects: DataFrame) -> DataFrame:
     """Per failing column: rows, files, and the most frequent offending value
-    (ties to the smallest). Two grouped aggregations, no window."""
-    per_error = rejects.groupBy("error").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("object_key").alias("n_files")
-    )
-    per_value = rejects.groupBy("error", "bad_value").agg(F.count(F.lit(1)).alias("cnt"))
-    top = per_value.groupBy("error").agg(
-        F.max(F.struct(F.col("cnt"), F.lit(None).cast("string").alias("pad"))).getField("cnt").alias("top_value_rows")
+    (ties to the smallest).
+
+    Rejects are first counted per (column, value, file), a partial
+    aggregation; both summaries are derived from that one subtree, whose
+    shuffle Spark reuses, so the records are parsed once."""
+    pre = rejects.groupBy("error", "bad_value", "object_key").agg(F.count(F.lit(1)).alias("cnt"))
+    per_error = pre.groupBy("error").agg(
+        F.sum("cnt").alias("n_rows"), F.countDistinct("object_key").alias("n_files")
     )
+    per_value = pre.groupBy("error", "bad_value").agg(F.sum("cnt").alias("cnt"))
+    top = per_value.groupBy("error").agg(F.max("cnt").alias("top_value_rows"))
     best = per_value.join(top, "error").where(F.col("cnt") == F.col("top_value_rows"))
-    chosen = best.groupBy("error").agg(F.min("bad_value").alias("top_value"), F.first("top_value_rows").alias("top_value_rows"))
-    return per_error.join(chosen, "error", "left").select("error", "n_rows", "n_files", "top_value", "top_value_rows")
+    chosen = best.groupBy("error").agg(F.min("bad_value").alias("top_value"), F.max("top_value_rows").alias("top_value_rows"))
+    return per_error.join(chosen, "error", "left").select(
+        "error", F.col("n_rows").cast("bigint").alias("n_rows"), "n_files", "top_value",
+        F.col("top_value_rows").cast("bigint").alias("top_value_rows"),
+    )
 
 
 def load_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
