@@ -33,3 +33,19 @@ def lookup_join(
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     return big.join(broadcast_if_small(small, max_rows), on, how)
+
+
+def restrict_to_keys(content: DataFrame, keys: DataFrame, column: str = "object_key", max_keys: int = 10_000) -> DataFrame:
+    """``content`` rows whose ``column`` is among ``keys``.
+
+    When the key set is proven small (a micro-batch's objects), it is also
+    given to the scan as an ``IN`` filter, which Parquet uses to skip row
+    groups whose key range holds none of them; content clustered by key then
+    costs only the batch's own records. Larger key sets rely on the join.
+    """
+    distinct = keys.select(column).distinct()
+    sample = distinct.limit(max_keys + 1).collect()
+    if len(sample) <= max_keys:
+        values = [r[0] for r in sample]
+        return content.where(F.col(column).isin(values))
+    return content.join(distinct, column, "left_semi")

@@ -68,8 +68,11 @@ def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def _typed_batch(content: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's objects parsed, mapped and typed, with ``error``."""
-    deliveries = records.Deliveries(content, batch)
+    """The batch's objects parsed, mapped and typed, with ``error``. Only the
+    batch's own records are read when its key set is small."""
+    from pitchside.operators.joins import restrict_to_keys
+
+    deliveries = records.Deliveries(restrict_to_keys(content, batch), batch)
     keep = ("object_key", "record_no", "last_modified")
     return coerce.coerce_to_target(deliveries.mapped(keep=keep), keep=keep)
 

@@ -198,7 +198,8 @@ def test_upsert_replaces_newer_clubs_and_reruns_the_same(spark, folder):
     )
     cur_rows = {r["id"]: r for r in current.collect()}
     acc = B.accepted_in_place(folder)
-    acc = acc[[lm >= cutoff for lm in acc.last_modified] & acc.id.notna() & (acc.id != 0)]
+    recent = acc.last_modified.map(lambda lm: lm >= cutoff).astype(bool)
+    acc = acc[recent & acc.id.notna() & (acc.id != 0)]
     newest = {}
     for r in sorted(acc.itertuples(), key=lambda r: (r.last_modified, r.object_key.encode(), r.record_no)):
         newest[r.id] = [getattr(r, c) for c in B.TARGET] + ["incoming"]
