@@ -38,15 +38,18 @@ def build_session(master: str = "local[*]", app_name: str = "pitchside", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing jobs need a location every executor
-    sees, and guessing a local folder would break on a cluster.
+    Where the session sets none, the work area goes under the catalog's
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster shares
+    for its managed tables, and that folder becomes the checkpoint folder
+    for the rest of the session.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_pitchside_work"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
