@@ -16,7 +16,7 @@ from pitchside.functions.csv_text import (
 )
 from pitchside.functions.paths import under_prefix
 from pitchside.functions.text import not_nfc
-from pitchside.functions.values import fails
+from pitchside.functions.values import fails, trim_outer
 from pitchside.operators.coerce import first_error
 from pitchside.operators.parallelism import spread_records
 from pitchside.operators.records import POSITION_COLUMNS, Deliveries
@@ -155,8 +155,6 @@ def load_report_per_file(deliveries: Deliveries) -> DataFrame:
         F.when(F.col(p) > 0, F.try_element_at(fields, F.col(p))).alias(c)
         for c, p in zip(CANONICAL_NAMES, POSITION_COLUMNS)
     ]
-    from pitchside.functions.values import trim_outer
-
     typed = data.select(
         "object_key", "mapped", *[trim_outer(m).alias(c) for m, c in zip(mapped_cols, CANONICAL_NAMES)]
     ).withColumn("error", F.when(F.col("mapped"), first_error()))

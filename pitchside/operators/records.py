@@ -29,6 +29,7 @@ from pitchside.operators.landing import raw_zone_winners
 from pitchside.operators.parallelism import spread_records
 from pitchside.schema import (
     CANONICAL_NAMES,
+    COLUMN_MAPPING,
     DEFAULT_PREFIX,
     SOURCE_NAMES,
     UNREADABLE_STORAGE_CLASS,
@@ -170,8 +171,6 @@ def select_rename(df: DataFrame, mapping=None) -> DataFrame:
     """Keep the mapped columns in mapping order under their new names and
     drop the rest. Names resolve case-insensitively and a missing source
     column is an error; names are quoted so dots and spaces resolve."""
-    from pitchside.schema import COLUMN_MAPPING
-
     pairs = list(mapping.items()) if isinstance(mapping, dict) else list(mapping or COLUMN_MAPPING)
     return df.select(*[F.col(f"`{src.replace('`', '``')}`").alias(dst) for src, dst in pairs])
 

@@ -8,7 +8,7 @@ shrinks a hot club before the shuffle instead of sorting it in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.text import clean_code
@@ -110,8 +110,6 @@ def top_clubs_by_points(target: DataFrame, n: int = 20) -> DataFrame:
     ranked = latest.withColumn("points", (F.lit(3) * F.col("won") + F.col("drawn")).cast("int"))
     order = [F.col("points").desc(), F.col("matches_played").asc_nulls_last(), F.col("id").asc()]
     top = ranked.orderBy(*order).limit(n)
-    from pyspark.sql import Window
-
     # The window runs over at most n rows that the limit already gathered.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(
@@ -175,8 +173,6 @@ def stat_outliers(target: DataFrame, k: float = 3.0) -> DataFrame:
 def club_row_skew(target: DataFrame, n: int = 20) -> DataFrame:
     """The ids holding the most rows (ties to the smaller id) and their share
     of all rows, null ids included in the total."""
-    from pyspark.sql import Window
-
     total = target.select(F.count(F.lit(1))).scalar()
     counts = target.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     order = [F.col("n_rows").desc(), F.col("id").asc()]
@@ -217,8 +213,6 @@ def club_stats_history(target: DataFrame) -> DataFrame:
     """Validity intervals per registered club: one snapshot per load (chosen
     by the current-row tie rules), a new version whenever the eight values
     change (null equals null, NaN equals NaN)."""
-    from pyspark.sql import Window
-
     snaps = pick_latest(registered(target), ("id", "load_id", "loaded_at"), ())
     values = [c for c in TARGET_VALUE_COLUMNS if c != "id"]
     w = Window.partitionBy("id").orderBy("loaded_at", "load_id")

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from pitchside.functions.paths import folder_date
 from pitchside.operators import coerce, records
-from pitchside.operators.loads import successful_loads
+from pitchside.operators.loads import keep_latest_load_per_file, successful_loads
 from pitchside.operators.target import registered
 from pitchside.schema import (
     CANONICAL_NAMES,
@@ -235,8 +235,6 @@ def backfill_folder_dates(
 def repair_repeated_appends(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Replace the table, atomically, by its rows minus those of superseded
     successful loads of each object. A rerun changes nothing."""
-    from pitchside.operators.loads import keep_latest_load_per_file
-
     kept = keep_latest_load_per_file(spark.table(wh.target), spark.table(wh.history))
     replace_table(spark, wh.target, kept)
     return spark.table(wh.target)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.csv_text import is_data_text, split_fields, strip_cr
-from pitchside.functions.paths import is_folder_marker, under_prefix
-from pitchside.operators import coerce, deliveries, landing, quality, records, target
+from pitchside.functions.paths import folder_date, is_folder_marker, under_prefix
+from pitchside.operators import clubs, coerce, deliveries, landing, loads, models, quality, records, target
 from pitchside.operators.parallelism import spread_records
 from pitchside.schema import CANONICAL_NAMES, DEFAULT_PREFIX, UNREADABLE_STORAGE_CLASS
 from pitchside.sources import tables
@@ -206,9 +206,6 @@ def club_stats_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- load history ---------------------------------------------------------------------------------
 
-from pitchside.operators import clubs, loads, models  # noqa: E402
-from pitchside.operators.coerce import coerce_to_target as _coerce  # noqa: E402
-from pitchside.functions.paths import folder_date  # noqa: E402
 
 
 def target_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +227,7 @@ def keep_latest_load_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def accepted_in_place(spark: SparkSession, folder: str, keep=("object_key", "record_no")) -> DataFrame:
     """Accepted typed rows of the objects read in place, with ``keep`` columns."""
     d = in_place_deliveries(spark, folder)
-    coerced = _coerce(d.mapped(keep=keep), keep=keep)
+    coerced = coerce.coerce_to_target(d.mapped(keep=keep), keep=keep)
     return coerced.where(F.col("error").isNull()).drop("error")
 
 

@@ -7,11 +7,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pitchside.functions.csv_text import is_data_text, split_fields, strip_cr
 from pitchside.functions.paths import feed_of, folder_date
+from pitchside.functions.values import trim_outer
 from pitchside.operators import coerce, records
-from pitchside.schema import CANONICAL_NAMES, DEFAULT_PREFIX, LISTING_SCHEMA, TARGET_VALUE_COLUMNS
-from pitchside.sinks.tables import create_table_at, replace_table, table_location
+from pitchside.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, restrict_to_keys
+from pitchside.operators.records import POSITION_COLUMNS
+from pitchside.schema import (
+    CANONICAL_NAMES,
+    DEFAULT_PREFIX,
+    LISTING_SCHEMA,
+    TARGET_VALUE_COLUMNS,
+    TARGET_VALUE_SCHEMA,
+)
+from pitchside.sinks.tables import create_table_at, replace_table
+
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("folder_date", T.DateType()),
+        T.StructField("n_objects", T.LongType()),
+        T.StructField("n_bytes", T.LongType()),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -70,8 +90,6 @@ def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
 def _typed_batch(content: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's objects parsed, mapped and typed, with ``error``. Only the
     batch's own records are read when its key set is small."""
-    from pitchside.operators.joins import restrict_to_keys
-
     deliveries = records.Deliveries(restrict_to_keys(content, batch), batch)
     keep = ("object_key", "record_no", "last_modified")
     return coerce.coerce_to_target(deliveries.mapped(keep=keep), keep=keep)
@@ -102,10 +120,6 @@ def stream_file_load(
 
 
 def _loaded_schema():
-    from pyspark.sql import types as T
-
-    from pitchside.schema import TARGET_VALUE_SCHEMA
-
     return T.StructType(
         [T.StructField("object_key", T.StringType()), T.StructField("record_no", T.LongType()), T.StructField("last_modified", T.TimestampType())]
         + list(TARGET_VALUE_SCHEMA.fields)
@@ -143,13 +157,7 @@ def stream_delivery_counts(
     counts = dated.groupBy("feed", "folder_date").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").alias("n_bytes")
     )
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [T.StructField("feed", T.StringType()), T.StructField("folder_date", T.DateType()),
-         T.StructField("n_objects", T.LongType()), T.StructField("n_bytes", T.LongType())]
-    )
-    _keyed_table(spark, table, paths.sink + "/v-initial", schema)
+    _keyed_table(spark, table, paths.sink + "/v-initial", COUNTS_SCHEMA)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, _: _upsert(spark, table, df, ["feed", "folder_date"])
     )
@@ -177,13 +185,7 @@ def stream_late_files_watermark(
         .agg(F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").alias("n_bytes"))
         .select("feed", F.to_date(F.col("day.start")).alias("folder_date"), "n_objects", "n_bytes")
     )
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [T.StructField("feed", T.StringType()), T.StructField("folder_date", T.DateType()),
-         T.StructField("n_objects", T.LongType()), T.StructField("n_bytes", T.LongType())]
-    )
-    _keyed_table(spark, table, paths.sink + "/v-initial", schema)
+    _keyed_table(spark, table, paths.sink + "/v-initial", COUNTS_SCHEMA)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, _: _upsert(spark, table, df, ["feed", "folder_date"])
     )
@@ -194,10 +196,6 @@ def stream_late_files_watermark(
 def _typed_stream(stream: DataFrame, content: DataFrame, layouts: DataFrame, small: bool) -> DataFrame:
     """Arriving objects joined to their records (a stream-static join) and
     typed; every record row keeps ``record_no``, ``mapped`` and ``error``."""
-    from pitchside.functions.csv_text import is_data_text, split_fields, strip_cr
-    from pitchside.functions.values import trim_outer
-    from pitchside.operators.records import POSITION_COLUMNS
-
     lay = F.broadcast(layouts) if small else layouts
     objs = stream.select("object_key", "last_modified").join(lay, "object_key", "left")
     recs = objs.join(content.select("object_key", "record_no", "text"), "object_key", "inner")
@@ -238,8 +236,6 @@ def stream_hourly_rejects(
         )
         .select(F.col("w.start").alias("window_start"), "n_objects", "unmapped_objects", "rows_accepted", "rows_rejected")
     )
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [T.StructField("window_start", T.TimestampType())]
         + [T.StructField(c, T.LongType()) for c in ("n_objects", "unmapped_objects", "rows_accepted", "rows_rejected")]
@@ -267,10 +263,6 @@ def stream_dedupe_rows(
     first = accepted.groupBy(*TARGET_VALUE_COLUMNS).agg(
         F.min(F.struct("last_modified", "object_key", "record_no")).alias("f")
     ).select(F.col("f.object_key").alias("object_key"), F.col("f.record_no").alias("record_no"), *TARGET_VALUE_COLUMNS)
-    from pyspark.sql import types as T
-
-    from pitchside.schema import TARGET_VALUE_SCHEMA
-
     schema = T.StructType(
         [T.StructField("object_key", T.StringType()), T.StructField("record_no", T.LongType())] + list(TARGET_VALUE_SCHEMA.fields)
     )
@@ -296,10 +288,6 @@ def stream_latest_per_club(
     last = accepted.groupBy("id").agg(
         F.max(F.struct("last_modified", "object_key", "record_no", *values)).alias("b")
     ).select("id", *[F.col(f"b.{c}").alias(c) for c in values], F.col("b.object_key").alias("object_key"))
-    from pyspark.sql import types as T
-
-    from pitchside.schema import TARGET_VALUE_SCHEMA
-
     schema = T.StructType(list(TARGET_VALUE_SCHEMA.fields) + [T.StructField("object_key", T.StringType())])
     _keyed_table(spark, table, paths.sink + "/v-initial", schema)
     writer = last.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(spark, table, df, ["id"]))
@@ -311,7 +299,5 @@ def current_layouts(content: DataFrame, max_rows: int | None = None):
     """Per-object layouts from the content's header records: the static side
     of the streams' lookups, so objects arriving later find their header
     too; and whether the table is proven small enough to broadcast."""
-    from pitchside.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
-
     layouts = records.content_layouts(content).select("object_key", "mapped", *records.POSITION_COLUMNS)
     return layouts, records.is_small(layouts, max_rows or DEFAULT_MAX_BROADCAST_ROWS)

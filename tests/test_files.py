@@ -206,7 +206,9 @@ def test_interchange_round_trip_and_overlap_refused(spark):
     out = new_work_dir(spark, "test-export")
     csv_sink.write_csv_overwrite(df, out)
     back = csv_sink.read_csv(spark, out, df.schema)
-    norm = lambda rs: sorted((r[0], r[1], r[2], "NaN" if r[3] != r[3] else r[3]) for r in rs)
+    def norm(rs):
+        return sorted((r[0], r[1], r[2], "NaN" if r[3] != r[3] else r[3]) for r in rs)
+
     assert norm(back.collect()) == norm(df.collect())
     with pytest.raises(ValueError):
         csv_sink.write_csv_overwrite(back, out)

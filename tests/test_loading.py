@@ -159,7 +159,10 @@ def test_backfill_replaces_the_range_and_reruns_the_same(spark, folder):
     got1 = loading.backfill_folder_dates(spark, listing, content, wh, first, last)
     target = B.load(folder, "club_stats_target")
     hist = B.load(folder, "load_history")
-    in_range = lambda k: (d := B.folder_date(k)) is not None and first <= d <= last
+    def in_range(k):
+        d = B.folder_date(k)
+        return d is not None and first <= d <= last
+
     removed = {i for i, k in zip(hist.load_id, hist.object_key) if in_range(k)}
     kept = [[*[getattr(r, c) for c in B.TARGET], False] for r in target.astype(object).where(target.notna(), None).itertuples() if r.load_id not in removed]
     objs = B.in_place_read_set(B.load(folder, "bucket_objects"))

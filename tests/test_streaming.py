@@ -19,8 +19,12 @@ from tests import brute as B
 from tests.compare import diff, rows
 
 
+def local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def arrival_files(spark, folder: str, n_files: int = 6) -> list[str]:
-    staged = new_work_dir(spark, "test-arrivals-staged")
+    staged = local(new_work_dir(spark, "test-arrivals-staged"))
     tables.listing(spark, folder).repartitionByRange(n_files, "last_modified", "object_key").write.parquet(staged)
     return sorted(glob.glob(f"{staged}/part-*.parquet"))
 
@@ -36,7 +40,7 @@ def publish(files: list[str], watched: str, start: int) -> None:
 
 def two_deliveries(spark, folder, run):
     files = arrival_files(spark, folder)
-    watched = new_work_dir(spark, "test-arrivals")
+    watched = local(new_work_dir(spark, "test-arrivals"))
     half = len(files) // 2
     publish(files[:half], watched, 0)
     first = run(watched)
