@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.functions.csv_text import is_data_text, split_fields, strip_cr
 from pitchside.functions.paths import feed_of, folder_date
-from pitchside.functions.values import trim_outer
 from pitchside.operators import coerce, records
-from pitchside.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, restrict_to_keys
-from pitchside.operators.records import POSITION_COLUMNS
+from pitchside.operators.joins import restrict_to_keys
 from pitchside.schema import (
-    CANONICAL_NAMES,
     DEFAULT_PREFIX,
     LISTING_SCHEMA,
     TARGET_VALUE_COLUMNS,
@@ -52,6 +48,10 @@ class StreamPaths:
     def side(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def typed(self) -> str:
+        return f"{self.root}/typed"
+
 
 def arrivals(spark: SparkSession, arrivals_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Listing rows as a stream, files taken oldest first."""
@@ -193,38 +193,77 @@ def stream_late_files_watermark(
     return spark.table(table)
 
 
-def _typed_stream(stream: DataFrame, content: DataFrame, layouts: DataFrame, small: bool) -> DataFrame:
-    """Arriving objects joined to their records (a stream-static join) and
-    typed; every record row keeps ``record_no``, ``mapped`` and ``error``."""
-    lay = F.broadcast(layouts) if small else layouts
-    objs = stream.select("object_key", "last_modified").join(lay, "object_key", "left")
-    recs = objs.join(content.select("object_key", "record_no", "text"), "object_key", "inner")
-    fields = split_fields(strip_cr("text"))
-    cols = [
-        trim_outer(F.when(F.col(p) > 0, F.try_element_at(fields, F.col(p)))).alias(c)
-        for c, p in zip(CANONICAL_NAMES, POSITION_COLUMNS)
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("object_key", T.StringType()),
+        T.StructField("record_no", T.LongType()),
+        T.StructField("last_modified", T.TimestampType()),
+        T.StructField("is_object", T.BooleanType()),
+        T.StructField("mapped", T.BooleanType()),
+        T.StructField("error", T.StringType()),
     ]
-    rows = recs.select(
-        "object_key", "record_no", "last_modified",
+    + list(TARGET_VALUE_SCHEMA.fields)
+)
+
+
+def _typed_rows_batch(content: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per arriving object (``is_object``, with whether its header
+    maps) and one per data record of a mapped object (typed, with
+    ``error``)."""
+    deliveries = records.Deliveries(restrict_to_keys(content, batch), batch)
+    layouts = deliveries.layouts.select("object_key", "mapped")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in TARGET_VALUE_SCHEMA.fields]
+    objects = batch.select("object_key", "last_modified").join(layouts, "object_key", "left").select(
+        "object_key",
+        F.lit(None).cast("bigint").alias("record_no"),
+        "last_modified",
+        F.lit(True).alias("is_object"),
         F.coalesce(F.col("mapped"), F.lit(False)).alias("mapped"),
-        ((F.col("record_no") > 1) & is_data_text("text")).alias("is_data"),
-        *cols,
+        F.lit(None).cast("string").alias("error"),
+        *nulls,
     )
-    return coerce.coerce_to_target(rows, keep=("object_key", "record_no", "last_modified", "mapped", "is_data"))
+    keep = ("object_key", "record_no", "last_modified")
+    typed = coerce.coerce_to_target(deliveries.mapped(keep=keep), keep=keep).select(
+        "object_key", "record_no", "last_modified", F.lit(False).alias("is_object"), F.lit(True).alias("mapped"),
+        "error", *TARGET_VALUE_COLUMNS,
+    )
+    return objects.unionByName(typed)
+
+
+def typed_arrivals(
+    spark: SparkSession, arrivals_dir: str, content: DataFrame, paths: StreamPaths,
+    max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """First hop of the stateful streams: type each micro-batch's objects,
+    reading only their own records, and write the rows per batch
+    (overwritten on replay). Returns the typed rows as a file stream, the
+    input of the stateful second hop."""
+
+    def type_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _write_batch(_typed_rows_batch(content, batch), paths.typed, batch_id)
+        batch.unpersist()
+
+    stream = readable_arrivals(arrivals(spark, arrivals_dir, max_files_per_trigger), prefix)
+    _drain(stream.writeStream.foreachBatch(type_batch), paths.checkpoint + "-typed")
+    return spark.readStream.schema(TYPED_SCHEMA).parquet(paths.typed + "/batch=*")
+
+
+def _accepted(typed: DataFrame) -> DataFrame:
+    return typed.where(~F.col("is_object") & F.col("error").isNull())
 
 
 def stream_hourly_rejects(
-    spark: SparkSession, arrivals_dir: str, content: DataFrame, layouts: DataFrame, small: bool,
+    spark: SparkSession, arrivals_dir: str, content: DataFrame,
     paths: StreamPaths, table: str, max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Objects, unmapped objects, accepted and rejected rows per hour of
     arrival, as a checkpointed windowed aggregation upserted into a
     monitoring table. Arrivals follow event time, so the watermark drops
     nothing while letting Spark close old hours."""
-    stream = readable_arrivals(arrivals(spark, arrivals_dir, max_files_per_trigger), prefix)
-    typed = _typed_stream(stream, content, layouts, small)
-    header = F.col("record_no") == 1
-    data_ok = F.col("is_data") & F.col("mapped")
+    typed = typed_arrivals(spark, arrivals_dir, content, paths, max_files_per_trigger, prefix)
+    header = F.col("is_object")
+    data_ok = ~F.col("is_object")
     agg = (
         typed.withWatermark("last_modified", "1 hour")
         .groupBy(F.window("last_modified", "1 hour").alias("w"))
@@ -246,20 +285,14 @@ def stream_hourly_rejects(
     return spark.table(table)
 
 
-def _accepted_stream(stream: DataFrame, content: DataFrame, layouts: DataFrame, small: bool) -> DataFrame:
-    typed = _typed_stream(stream, content, layouts, small)
-    return typed.where(F.col("is_data") & F.col("mapped") & F.col("error").isNull())
-
-
 def stream_dedupe_rows(
-    spark: SparkSession, arrivals_dir: str, content: DataFrame, layouts: DataFrame, small: bool,
+    spark: SparkSession, arrivals_dir: str, content: DataFrame,
     paths: StreamPaths, table: str, max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Each distinct typed row once, with the key and record of its first
     arrival. The first arrival per nine values is aggregation state in the
     checkpoint, kept without a time limit; results are upserted by value."""
-    stream = readable_arrivals(arrivals(spark, arrivals_dir, max_files_per_trigger), prefix)
-    accepted = _accepted_stream(stream, content, layouts, small)
+    accepted = _accepted(typed_arrivals(spark, arrivals_dir, content, paths, max_files_per_trigger, prefix))
     first = accepted.groupBy(*TARGET_VALUE_COLUMNS).agg(
         F.min(F.struct("last_modified", "object_key", "record_no")).alias("f")
     ).select(F.col("f.object_key").alias("object_key"), F.col("f.record_no").alias("record_no"), *TARGET_VALUE_COLUMNS)
@@ -275,15 +308,15 @@ def stream_dedupe_rows(
 
 
 def stream_latest_per_club(
-    spark: SparkSession, arrivals_dir: str, content: DataFrame, layouts: DataFrame, small: bool,
+    spark: SparkSession, arrivals_dir: str, content: DataFrame,
     paths: StreamPaths, table: str, max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """A per-club current row kept up to date from the stream: the last
     accepted row per registered id (by write time, key and record) is
     aggregation state; each micro-batch merges its changed ids into the
     current table."""
-    stream = readable_arrivals(arrivals(spark, arrivals_dir, max_files_per_trigger), prefix)
-    accepted = _accepted_stream(stream, content, layouts, small).where(F.col("id").isNotNull() & (F.col("id") != 0))
+    typed = typed_arrivals(spark, arrivals_dir, content, paths, max_files_per_trigger, prefix)
+    accepted = _accepted(typed).where(F.col("id").isNotNull() & (F.col("id") != 0))
     values = list(TARGET_VALUE_COLUMNS[1:])
     last = accepted.groupBy("id").agg(
         F.max(F.struct("last_modified", "object_key", "record_no", *values)).alias("b")
@@ -293,11 +326,3 @@ def stream_latest_per_club(
     writer = last.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(spark, table, df, ["id"]))
     _drain(writer, paths.checkpoint)
     return spark.table(table)
-
-
-def current_layouts(content: DataFrame, max_rows: int | None = None):
-    """Per-object layouts from the content's header records: the static side
-    of the streams' lookups, so objects arriving later find their header
-    too; and whether the table is proven small enough to broadcast."""
-    layouts = records.content_layouts(content).select("object_key", "mapped", *records.POSITION_COLUMNS)
-    return layouts, records.is_small(layouts, max_rows or DEFAULT_MAX_BROADCAST_ROWS)

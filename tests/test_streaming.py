@@ -72,12 +72,11 @@ def test_stream_file_load_restarts_without_repeats(spark, folder, ordered_accept
 
 def test_stream_latest_per_club(spark, folder, ordered_accepted):
     content = tables.records(spark, folder)
-    layouts, small = jobs.current_layouts(content)
     paths = jobs.StreamPaths(new_work_dir(spark, "test-stream-latest"))
     table = new_table_name("test_club_current")
     _, final = two_deliveries(
         spark, folder,
-        lambda w: rows(jobs.stream_latest_per_club(spark, w, content, layouts, small, paths, table, 1).collect()),
+        lambda w: rows(jobs.stream_latest_per_club(spark, w, content, paths, table, 1).collect()),
     )
     last = {}
     for r in ordered_accepted:
@@ -89,12 +88,11 @@ def test_stream_latest_per_club(spark, folder, ordered_accepted):
 
 def test_stream_dedupe_rows(spark, folder, ordered_accepted):
     content = tables.records(spark, folder)
-    layouts, small = jobs.current_layouts(content)
     paths = jobs.StreamPaths(new_work_dir(spark, "test-stream-dedupe"))
     table = new_table_name("test_distinct_rows")
     _, final = two_deliveries(
         spark, folder,
-        lambda w: rows(jobs.stream_dedupe_rows(spark, w, content, layouts, small, paths, table, 1).collect()),
+        lambda w: rows(jobs.stream_dedupe_rows(spark, w, content, paths, table, 1).collect()),
     )
     from tests.compare import norm
 
@@ -126,12 +124,11 @@ def test_stream_delivery_counts(spark, folder):
 
 def test_stream_hourly_rejects(spark, folder):
     content = tables.records(spark, folder)
-    layouts, small = jobs.current_layouts(content)
     paths = jobs.StreamPaths(new_work_dir(spark, "test-stream-hourly"))
     table = new_table_name("test_hourly")
     _, final = two_deliveries(
         spark, folder,
-        lambda w: rows(jobs.stream_hourly_rejects(spark, w, content, layouts, small, paths, table, 1).collect()),
+        lambda w: rows(jobs.stream_hourly_rejects(spark, w, content, paths, table, 1).collect()),
     )
     listing = B.load(folder, "bucket_objects")
     objs = B.in_place_read_set(listing)
