@@ -51,7 +51,7 @@ def run_pipeline(spark: SparkSession, spec: FileSpec) -> LoadReport:
     rows as CSV when ``processed_dir`` is given."""
     mapped = map_files(spark, spec.inputs, spec.check_headers)
     if spec.processed_dir:
-        csv_sink.write_csv_overwrite(mapped, spec.processed_dir)
+        csv_sink.write_csv(mapped, spec.processed_dir)
     typed = coerce_to_target(mapped, keep=())
     obs = Observation("files")
     typed = typed.observe(obs, F.count(F.lit(1)).alias("read"), F.sum(F.col("error").isNull().cast("long")).alias("ok"))

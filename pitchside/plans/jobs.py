@@ -13,7 +13,8 @@ from pitchside.functions.paths import folder_date, under_prefix
 from pitchside.operators import coerce
 from pitchside.plans import daily, reports
 from pitchside.schema import CANONICAL_NAMES, DEFAULT_PREFIX, TARGET_SCHEMA
-from pitchside.session import new_work_dir
+from pitchside.session import new_table_name, new_work_dir
+from pitchside.sinks.tables import create_table_at, replace_table
 from pitchside.sinks import csv as csv_sink
 from pitchside.sources import tables
 
@@ -35,13 +36,23 @@ def transform_club_files(spark: SparkSession, folder: str, processed_dir: str |
     return daily.read_processed(spark, processed_dir)
 
 
-def quarantine_rejects(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Write the rows the load skips, with file, record, failing column,
-    offending value and record text, replacing the quarantine table."""
-    quarantine_dir = quarantine_dir or new_work_dir(spark, "quarantine")
+    offending value and record text, to the quarantine table ``table``.
+
+    A first run creates the table at a fresh location; a rerun replaces its
+    contents atomically (new location, then the table is re-pointed), so
+    the same input leaves the same rows, none twice, and nothing is deleted.
+    """
     rejects = coerce.quarantine_rows(reports.transformed_rows(spark, folder))
-    rejects.write.mode("overwrite").parquet(quarantine_dir)
-    return spark.read.parquet(quarantine_dir)
+    table = table or new_table_name("quarantine")
+    if spark.catalog.tableExists(table):
+        replace_table(spark, table, rejects)
+    else:
+        location = new_work_dir(spark, "quarantine") + "/v-initial"
+        rejects.write.parquet(location)
+        create_table_at(spark, table, location)
+    return spark.table(table)
 
 
 def compact_raw_records(
@@ -65,5 +76,5 @@ def export_target_csv(spark: SparkSession, folder: str, out_dir: str | None = No
     read it back with the table's types."""
     out_dir = out_dir or new_work_dir(spark, "export")
     target = tables.target(spark, folder)
-    csv_sink.write_csv_overwrite(target, out_dir)
+    csv_sink.write_csv(target, out_dir)
     return csv_sink.read_csv(spark, out_dir, TARGET_SCHEMA)

@@ -17,8 +17,13 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Settings a deployment should carry; build_session applies them for local
 # runs and tests. AQE re-plans joins from runtime sizes and splits skewed
 # shuffle partitions; the session time zone is pinned so that dates derived
-# from timestamps do not depend on the machine.
+# from timestamps do not depend on the machine; stream state (all distinct
+# rows ever seen, for instance) lives in RocksDB on local disk rather than
+# in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -62,18 +62,20 @@ def _input_paths(df: DataFrame) -> list[str]:
         return []
 
 
-def write_csv_overwrite(df: DataFrame, path: str, **options: str) -> None:
-    """Replace the folder at ``path`` with headed CSV part files, written in
-    parallel. Refuses when the output overlaps one of the inputs, since
-    overwriting a path that is being read destroys the input."""
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
+    """Write headed CSV part files, in parallel, to the new folder ``path``.
+
+    Nothing is ever deleted: an existing folder is an error, so each run
+    writes a fresh folder and readers move to it. Writing where an input
+    lives is refused outright, since it would destroy the input."""
     for src in _input_paths(df):
         if _same_or_nested(src, path):
-            raise ValueError(f"refusing to overwrite {path}: it holds input {src}")
-    df.write.options(**{**WRITE_OPTIONS, **options}).mode("overwrite").csv(path)
+            raise ValueError(f"refusing to write {path}: it holds input {src}")
+    df.write.options(**{**WRITE_OPTIONS, **options}).mode("errorifexists").csv(path)
 
 
 def write_csv_single(df: DataFrame, path: str, max_rows: int = 5_000_000, **options: str) -> None:
-    """Like ``write_csv_overwrite``, compacted into one part file.
+    """Like ``write_csv``, compacted into one part file.
 
     One file means one writer task, which cannot scale; the row count is
     checked first and a larger input is refused rather than funnelled
@@ -81,8 +83,8 @@ def write_csv_single(df: DataFrame, path: str, max_rows: int = 5_000_000, **opti
     """
     n = df.limit(max_rows + 1).count()
     if n > max_rows:
-        raise ValueError(f"{n}+ rows is too many for a single file; use write_csv_overwrite")
-    write_csv_overwrite(df.coalesce(1), path, **options)
+        raise ValueError(f"{n}+ rows is too many for a single file; use write_csv")
+    write_csv(df.coalesce(1), path, **options)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:

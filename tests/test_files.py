@@ -204,14 +204,14 @@ def test_interchange_round_trip_and_overlap_refused(spark):
     ]
     df = spark.createDataFrame(rows, "id long, a string, b string, c double")
     out = new_work_dir(spark, "test-export")
-    csv_sink.write_csv_overwrite(df, out)
+    csv_sink.write_csv(df, out)
     back = csv_sink.read_csv(spark, out, df.schema)
     def norm(rs):
         return sorted((r[0], r[1], r[2], "NaN" if r[3] != r[3] else r[3]) for r in rs)
 
     assert norm(back.collect()) == norm(df.collect())
     with pytest.raises(ValueError):
-        csv_sink.write_csv_overwrite(back, out)
+        csv_sink.write_csv(back, out)
     single = new_work_dir(spark, "test-single")
     csv_sink.write_csv_single(df, single)
     assert len([f for f in os.listdir(single) if f.endswith(".csv")]) == 1

@@ -75,7 +75,7 @@ def test_daily_run_reports_and_reappends(spark, folder):
             content=tables.records(spark, folder),
             landed=tables.landed_files(spark, folder),
             raw_zone_root=new_work_dir(spark, "test-raw"),
-            processed_dir=new_work_dir(spark, "test-processed"),
+            processed_root=new_work_dir(spark, "test-processed"),
             target_table=target,
         )
 

@@ -53,7 +53,9 @@ def test_quarantine(spark, case):
         _, err, bad = B.coerce_row([getattr(r, c) for c in B.CANON])
         if err:
             exp.append([r.object_key, r.record_no, err, bad, r.raw_text])
-    check(jobs.quarantine_rejects(spark, folder), exp)
+    table = f"quarantine_{abs(hash(folder)) % 10**8}"
+    check(jobs.quarantine_rejects(spark, folder, table), exp)
+    check(jobs.quarantine_rejects(spark, folder, table), exp)
 
 
 def test_reject_reason_summary(spark, case):
