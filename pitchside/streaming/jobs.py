@@ -66,8 +66,32 @@ def readable_arrivals(stream: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     return records.in_place_read_set(stream, prefix)
 
 
-def _drain(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+SMALL_STATE_PARTITIONS = 32
+
+
+def _state_partitions(spark: SparkSession, large: bool) -> int:
+    """Partitions of a stream's aggregation state, fixed when the stream
+    first starts: the cluster's parallelism for state that grows with the
+    data (distinct rows, clubs), at most a few dozen for small key sets
+    (days, hours)."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if large else min(cores, SMALL_STATE_PARTITIONS)
+
+
+def _drain(query_writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Run the stream until the available input is consumed, then stop.
+
+    A stream keeps a copy of the session's settings from its start, so the
+    state partition count is set just for that moment and then restored."""
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -161,7 +185,7 @@ def stream_delivery_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, _: _upsert(spark, table, df, ["feed", "folder_date"])
     )
-    _drain(writer, paths.checkpoint)
+    _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=False))
     return spark.table(table)
 
 
@@ -189,7 +213,7 @@ def stream_late_files_watermark(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, _: _upsert(spark, table, df, ["feed", "folder_date"])
     )
-    _drain(writer, paths.checkpoint)
+    _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=False))
     return spark.table(table)
 
 
@@ -281,7 +305,7 @@ def stream_hourly_rejects(
     )
     _keyed_table(spark, table, paths.sink + "/v-initial", schema)
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(spark, table, df, ["window_start"]))
-    _drain(writer, paths.checkpoint)
+    _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=False))
     return spark.table(table)
 
 
@@ -303,7 +327,7 @@ def stream_dedupe_rows(
     writer = first.writeStream.outputMode("update").foreachBatch(
         lambda df, _: _upsert(spark, table, df, list(TARGET_VALUE_COLUMNS))
     )
-    _drain(writer, paths.checkpoint)
+    _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=True))
     return spark.table(table)
 
 
@@ -324,5 +348,5 @@ def stream_latest_per_club(
     schema = T.StructType(list(TARGET_VALUE_SCHEMA.fields) + [T.StructField("object_key", T.StringType())])
     _keyed_table(spark, table, paths.sink + "/v-initial", schema)
     writer = last.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(spark, table, df, ["id"]))
-    _drain(writer, paths.checkpoint)
+    _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=True))
     return spark.table(table)
