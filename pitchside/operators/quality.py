@@ -85,7 +85,8 @@ def multiline_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataF
     text = strip_cr("text")
     rows = spread_records(records.where(under_prefix("object_key", prefix))).select("object_key", "record_no", text.alias("t"))
     flagged = rows.where(F.col("t").rlike("[\\r\\n]") & has_quoted_line_break(F.col("t")))
-    n_lines = (F.lit(1) + F.size(F.split(F.col("t"), "\n", -1)) - 1).cast("int")
+    # One line more than there are line feeds: the pieces between them.
+    n_lines = F.size(F.split(F.col("t"), "\n", -1)).cast("int")
     return flagged.select("object_key", "record_no", n_lines.alias("n_lines"))
 
 
