@@ -82,7 +82,10 @@ def scan_licenses(
                 words = (text or "").encode("utf-8", "surrogatepass").lower().translate(TO_WORDS).split()
                 joined = b" ".join(words)
                 names = [{"label": PHRASES[m[1]], "first": joined.count(b" ", 0, m.start())} for m in phrase.finditer(joined)] if b" license" in joined else []
-                found = [dict(zip(("label", "first", "end", "edits"), f)) for f in finder.search(joined.decode("utf-8", "replace"))]
+                found = []
+                for f in sorted(finder.search(joined.decode("utf-8", "replace")), key=lambda f: (f[3], f[1] - f[2])):
+                    if all(f[2] <= g["first"] or g["end"] <= f[1] for g in found):  # of rivals for a place, the nearest
+                        found.append(dict(zip(("label", "first", "end", "edits"), f)))
                 yield doc, len(words), names, found
 
         return scan

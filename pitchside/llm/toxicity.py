@@ -97,7 +97,7 @@ class Tagger:
         return float(1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * self.evidence(p)))))
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
+def train(texts: list[str], labels: list[int], rounds: int = 15) -> Tagger:
     words = [TOKEN.findall(t) for t in texts]
     seen, toxic = Counter(), Counter()
     for ws, y in zip(words, labels):
@@ -106,7 +106,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
         if y:
             toxic.update(found)
     rate = (sum(labels) + 0.5) / (len(labels) + 1)
-    telling = {f for f, n in toxic.items() if n >= 3 and n / seen[f] > max(0.8, 2 * rate) and rate ** n < 1e-3}
+    telling = {f for f, n in toxic.items() if n >= 3 and n / seen[f] > max(0.95, 2 * rate) and rate**n * len(seen) < 0.1}
     index = {f: k for k, f in enumerate(sorted(telling))}
     flat = [w for ws in words for w in ws]
     kinds = {w: [index[f] for f in features(w) if f in index] for w in set(flat)}
@@ -140,7 +140,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
     return tagger
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 4000) -> Tagger:
+def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 2500) -> Tagger:
     """A tagger from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text): at
     most ``most_docs`` labelled documents, chosen by a hash of their ids."""
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
