@@ -3,45 +3,50 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitchside.llm.batches import map_texts
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
-def word_encoder(path: str):
-    """A function from a list of texts to their ids, as unsigned 32-bit numpy arrays.
+@lru_cache(1)  # a Python worker keeps its known words from task to task
+def encoder(path: str):
+    """A function from texts to their ids, as little-endian unsigned 32-bit bytes.
 
     A byte-level split never joins a word with the space before the next, so
     texts are cut there and each distinct word is encoded once. Texts in which
     a space stands before other white space, or special tokens, go whole.
     """
-    import re
-
-    from tokenizers import Tokenizer
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     whole = re.compile("|".join([r" (?:\s|\Z)", *(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())]))
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that begin with a space
+    opens[[k for token, k in vocabulary.items() if token[0] == "\u0120"]] = True
     known: dict[str, bytes] = {}
 
-    def ids(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(text: str) -> np.ndarray:
-        if whole.search(text):
-            return np.frombuffer(ids([text])[0], "<u4")
-        first, *rest = text.split(" ")
-        new = list({w for w in rest if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
+    def encode(texts: list[str]) -> list[bytes]:
+        odd = [bool(whole.search(t)) for t in texts]
+        words = [[] if o else f" {t}".split(" ")[1:] for t, o in zip(texts, odd)]
+        if len(known) > CACHED_WORDS:
             known.clear()
-            new = list(set(rest))
-        known.update(zip(new, ids([f" {w}" for w in new])))
-        return np.frombuffer(b"".join([ids([first])[0] if first else b"", *map(known.__getitem__, rest)]), "<u4")
+        new = list(set().union(*(w[1:] for w in words)) - known.keys())
+        runs = [new[k : k + 30] for k in range(0, len(new), 30)]
+        for run, got in zip(runs, ids([" " + " ".join(r) for r in runs])):
+            raw, cuts = got.tobytes(), [*(4 * np.flatnonzero(opens[got])).tolist(), 4 * len(got)]
+            known.update((w, raw[a:b]) for w, a, b in zip(run, cuts, cuts[1:]))
+        firsts = ids([t if o else w[0] for t, o, w in zip(texts, odd, words)])
+        return [b"".join([f.tobytes(), *map(known.__getitem__, w[1:])]) for f, w in zip(firsts, words)]
 
     return encode
 
@@ -64,16 +69,17 @@ def pack(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def make():
-        encode = word_encoder(tokenizer)
+        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
 
         def cut(doc_ids, texts):
-            for doc, text in zip(doc_ids, texts):
-                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
-                start, total = 0, len(ids)
-                while start < total:
-                    size = min(longest, 1 << (total - start).bit_length() - 1)
-                    yield doc, start, size, ids[start : start + size].tobytes(), total
-                    start += size
+            for k in range(0, len(texts), 500):
+                for doc, ids in zip(doc_ids[k : k + 500], encode([t or "" for t in texts[k : k + 500]])):
+                    ids += end
+                    start, total = 0, len(ids) // 4
+                    while start < total:
+                        size = min(longest, 1 << (total - start).bit_length() - 1)
+                        yield doc, start, size, ids[4 * start : 4 * (start + size)], total
+                        start += size
 
         return cut
 

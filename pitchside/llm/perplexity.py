@@ -1,16 +1,17 @@
 """Quality rules for documents, and perplexity under a character n-gram model.
 
 The model has modified Kneser-Ney smoothing. Its trigrams are counted over the
-words of all documents, per language, with characters folded into 64 classes, so
-that a language has at most 64**3 entries however large the corpus. They are
-kept as sorted arrays of keys with their log-probabilities. A document is
-rejected if its perplexity lies outside its language's band.
+words of all documents, with characters folded into 64 classes, so that there are
+at most 64**3 however large the corpus. They are kept as a sorted array of keys
+with their log-probabilities. One model serves all languages, since clean documents
+quote other ones; each language has its own band of perplexity, and a document
+outside it is rejected.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ def keys_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and log-probabilities, for the trigrams of one language."""
+    """Sorted keys and log-probabilities, for trigrams and their counts."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order].astype(float)
 
@@ -78,7 +79,7 @@ def base_rules(text: str) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated
 
 
-def score_quality(docs: DataFrame, width: float = 6.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def score_quality(docs: DataFrame, width: float = 8.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per row: doc_id, lang, the base figures, ``nats`` (mean negative
     log-probability of a character; null without words) and ``in_band``.
 
@@ -88,37 +89,35 @@ def score_quality(docs: DataFrame, width: float = 6.0, id_col: str = "doc_id", t
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
 
     def counter():
-        def count(ids, texts, langs):
-            by = defaultdict(Counter)
-            for text, lang in zip(texts, langs):
-                by[lang].update(WORD.findall(text or ""))
-            for lang, words in by.items():
-                if words:
-                    keys, owner = keys_of(list(words))
-                    sums = np.bincount(keys, np.fromiter(words.values(), np.int64, len(words))[owner])
-                    yield from ((lang, int(k), int(sums[k])) for k in np.flatnonzero(sums))
+        def count(ids, texts):
+            words = Counter()
+            for text in texts:
+                words.update(WORD.findall(text or ""))
+            if words:
+                keys, owner = keys_of(list(words))
+                sums = np.bincount(keys, np.fromiter(words.values(), np.int64, len(words))[owner])
+                yield from ((int(k), int(sums[k])) for k in np.flatnonzero(sums))
 
         return count
 
-    counts = map_texts(docs, "lang string, k int, n bigint", counter, id_col, text_col, (lang_col,)).groupBy("lang", "k").agg(F.sum("n").alias("n"))
-    table = counts.toPandas()  # at most 64**3 rows a language
-    models = {None if lang is None or lang != lang else lang: kneser_ney(g["k"].to_numpy(np.int64), g["n"].to_numpy()) for lang, g in table.groupby("lang", dropna=False)}
-    sent = spark.sparkContext.broadcast(models)
+    counts = map_texts(docs, "k int, n bigint", counter, id_col, text_col).groupBy("k").agg(F.sum("n").alias("n"))
+    table = counts.toPandas()  # at most 64**3 rows
+    sent = spark.sparkContext.broadcast(kneser_ney(table["k"].to_numpy(np.int64), table["n"].to_numpy()))
 
     def scorer():
-        known = defaultdict(dict)
+        scores: dict[str, float] = {}
 
         def score(ids, texts, langs):
             for doc, text, lang in zip(ids, texts, langs):
                 text = text or ""
                 rules, nats = base_rules(text), None
                 if rules[0]:
-                    words, scores = WORD.findall(text), known[lang]
+                    words = WORD.findall(text)
                     if len(scores) > 300_000:
                         scores.clear()
                     if new := list({w for w in words if w not in scores}):
                         keys, owner = keys_of(new)
-                        sorted_keys, logs = sent.value[lang]
+                        sorted_keys, logs = sent.value
                         scores.update(zip(new, np.bincount(owner, logs[np.searchsorted(sorted_keys, keys)]).tolist()))
                     nats = -sum(map(scores.__getitem__, words)) / (rules[1] + rules[0])
                 yield doc, lang, *rules, nats
