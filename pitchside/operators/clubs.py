@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.text import normal_name
+from pitchside.operators.components import connected_components
 from pitchside.operators.target import registered
 from pitchside.schema import TARGET_VALUE_COLUMNS
-from pitchside.session import ensure_rdd_checkpoint_dir
 
 
 def club_first_last_seen(dated_rows: DataFrame) -> DataFrame:
@@ -81,28 +81,13 @@ def club_name_conflicts(target: DataFrame) -> DataFrame:
 
 
 def connected_ids(spark: SparkSession, pairs: DataFrame) -> DataFrame:
-    """Connected components of ids linked through shared names.
-
-    ``pairs`` holds (id, name) edges of a bipartite graph. Each id starts
-    labelled with itself; every round gives each name the least label of its
-    ids, then each id the least label of its names, until no label changes.
-    Every round is a pair of grouped aggregations; lineage is cut each round
-    with a checkpoint in the shared folder, so long chains stay cheap.
-    """
-    ensure_rdd_checkpoint_dir(spark)
-    edges = pairs.select("id", "name").distinct().checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:
-        name_label = edges.join(labels, "id").groupBy("name").agg(F.min("label").alias("label"))
-        id_label = edges.join(name_label, "name").groupBy("id").agg(F.min("label").alias("new_label"))
-        step = labels.join(id_label, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("moved"),
-        ).checkpoint()
-        labels = step.select("id", "label")
-        if not step.where("moved").limit(1).count():
-            return labels
+    """(id, label) of ids linked through shared names; the label is the least
+    id of the component. ``pairs`` holds (id, name). Each name links its ids to
+    the least of them, so a name shared by many ids costs one link each."""
+    least = pairs.groupBy("name").agg(F.min("id").alias("a"))
+    found = connected_components(spark, pairs.join(least, "name").select("a", F.col("id").alias("b")))
+    found = found.select(F.col("node").alias("id"), "component")
+    return pairs.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
 
 
 def club_identity_resolution(spark: SparkSession, target: DataFrame) -> DataFrame:

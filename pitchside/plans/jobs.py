@@ -68,7 +68,7 @@ def compact_raw_records(
     rows = tables.records(spark, folder).where(under_prefix("object_key", prefix))
     dated = rows.withColumn("folder_date", folder_date("object_key", prefix))
     dated.hint("rebalance", "folder_date").write.partitionBy("folder_date").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("object_key", "record_no", "text", "folder_date")
+    return spark.read.schema("object_key string, record_no bigint, text string, folder_date date").parquet(out_dir)
 
 
 def export_target_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -74,19 +74,6 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     df.write.options(**{**WRITE_OPTIONS, **options}).mode("errorifexists").csv(path)
 
 
-def write_csv_single(df: DataFrame, path: str, max_rows: int = 5_000_000, **options: str) -> None:
-    """Like ``write_csv``, compacted into one part file.
-
-    One file means one writer task, which cannot scale; the row count is
-    checked first and a larger input is refused rather than funnelled
-    through a single task.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{n}+ rows is too many for a single file; use write_csv")
-    write_csv(df.coalesce(1), path, **options)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read interchange-dialect CSV with a declared schema, binding columns by
     position; each file's header line is skipped."""

@@ -212,9 +212,6 @@ def test_interchange_round_trip_and_overlap_refused(spark):
     assert norm(back.collect()) == norm(df.collect())
     with pytest.raises(ValueError):
         csv_sink.write_csv(back, out)
-    single = new_work_dir(spark, "test-single")
-    csv_sink.write_csv_single(df, single)
-    assert len([f for f in os.listdir(single) if f.endswith(".csv")]) == 1
 
 
 def test_trim_preview_and_split(spark):
@@ -243,3 +240,24 @@ def test_append_binds_by_position(spark):
     assert len(got) == 2 and got[0]["id"] == 5
     with pytest.raises(ValueError):
         append_to_table(df.drop("c10"), table)
+
+
+def test_failed_stage_gets_a_new_folder_on_its_retry():
+    from pitchside.plans.daily import _with_retry
+
+    used = []
+
+    def stage(new):
+        used.append(new)
+        if len(used) == 1:
+            raise OSError("stopped in mid-write")
+        return new
+
+    assert _with_retry("transform", stage, 1) == "-retry1" and used == ["", "-retry1"]
+
+
+def test_codes_lose_every_kind_of_outer_space(spark):
+    from pitchside.functions.text import clean_code
+
+    df = spark.createDataFrame([("\u00a0eng\u2028",), ("FRA\u0085",), ("EN G",), ("",), (None,)], "s string")
+    assert [r[0] for r in df.select(clean_code("s")).collect()] == ["ENG", "FRA", None, None, None]
