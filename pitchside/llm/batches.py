@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from pitchside.session import new_work_dir
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def map_texts(
     docs: DataFrame,
@@ -41,9 +45,23 @@ def map_texts(
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back."""
-    from pitchside.session import new_work_dir
+    """``df`` written once to the shared work folder and read back.
+
+    Its shuffle files go as soon as it is written: nothing reads them again.
+    """
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
 
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns`` as generator output: Spark then neither repeats
+    a costly expression per use nor copies it into filters that it pushes down."""
+    for name, value in columns.items():
+        df = df.select("*", F.explode(F.array(value)).alias(name))
+    return df

@@ -18,9 +18,10 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.batches import stored
+from pitchside.llm.batches import once, stored
 
 SLOTS = 1 << 16
+SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -28,14 +29,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("doc"), line)
 
 
-def _words(line: str) -> Column:
-    return F.filter(F.split(F.translate(line, "\t\r\f\v", "    "), " "), lambda w: w != "")
+def _words(line: Column) -> Column:
+    for blank in "\t\r\f\v":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _rarity(docs: DataFrame) -> Column:
     """Level of each word slot, 0 to 127 by the logarithm of its count in all
     texts: one fixed-size array, however large the vocabulary."""
-    words = docs.select(F.explode(_words(F.translate("text", "\n", " "))).alias("w"))
+    words = docs.select(F.explode(_words(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")))).alias("w"))
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(SLOTS - 1).alias("slot")).count()
     level = dict.fromkeys(range(SLOTS), 0) | {s: min(127, int(4 * log2(n))) for s, n in counts.collect()}
     return F.split(F.lit(",".join(map(str, level.values()))), ",").cast("array<bigint>")
@@ -43,12 +46,26 @@ def _rarity(docs: DataFrame) -> Column:
 
 def _codes(line: str, rarity: Column) -> Column:
     """The line's distinct words as numbers, rarest first."""
-    def code(w: Column) -> Column:
-        h = F.xxhash64(w)
-        slot = h.bitwiseAND(SLOTS - 1).cast("int")
-        return F.shiftleft(F.get(rarity, slot), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    def code(h: Column) -> Column:
+        level = F.coalesce(F.get(rarity, h.bitwiseAND(SLOTS - 1).cast("int")), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), code)))
+    hashes = F.array_distinct(F.transform(_words(F.col(line)), lambda w: F.xxhash64(w)))
+    return F.sort_array(F.transform(hashes, code))
+
+
+def _marks(codes: str) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it. Two
+    lines differ in at least as many words as their marks do in bits."""
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(63).cast("int"))
+    return F.aggregate(codes, F.lit(0).cast("bigint"), lambda marks, c: marks.bitwiseXOR(bit(c)))
+
+
+def _share(code: str) -> Column:
+    """Into how many shares the lines at a word are dealt: one for most words,
+    more for frequent ones, so that no task gets all lines at a word."""
+    doublings = F.shiftrightunsigned(code, 58).cast("int") - SHARE_BITS  # the level is four times the logarithm
+    return F.pow(F.lit(2), F.greatest(doublings, F.lit(0))).cast("int")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -57,54 +74,54 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     then number) has at least the given word similarity. Lines of fewer than
     ``least_words`` distinct words stay: they are too short to tell a copy."""
     rarity = _rarity(docs)
-    at = lambda c: F.struct(F.col(f"{c}doc").alias("doc"), F.col(f"{c}line").alias("line"))
     keep = F.size("codes") - F.ceil(F.lit(similarity) * F.size("codes") - 1e-9) + 1
-    lines = (
-        _lines(docs).where("doc is not null").withColumn("codes", _codes("s", rarity)).where(F.size("codes") >= least_words)
-        .select("doc", "line", F.xxhash64("s").alias("h"), F.xxhash64("codes").alias("set"), F.xxhash64(F.lit(1), "codes").alias("set2"),
-                F.size("codes").alias("n"), F.slice("codes", 1, keep.cast("int")).alias("prefix"))
-    )
-    lines = stored(lines, "lines")
+    lines = once(_lines(docs).where("doc is not null"), codes=_codes("s", rarity)).where(F.size("codes") >= least_words)
+    lines = stored(
+        lines.select("doc", "line", F.xxhash64("s").alias("h"), F.xxhash64("codes").alias("set"), F.xxhash64(F.lit(1), "codes").alias("set2"),
+                     F.size("codes").alias("n"), _marks("codes").alias("marks"), F.slice("codes", 1, keep.cast("int")).alias("prefix")), "lines")
     key = ["set", "set2"]
-    sets = stored(lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "h", "n", "prefix")).alias("f"), F.count("*").alias("copies")), "lines")
+    sets = stored(lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "n", "marks", "prefix")).alias("f"), F.count("*").alias("copies")), "lines")
     copied = sets.where("copies > 1").select(*key, F.struct("f.doc", "f.line").alias("first"))
-    equal = lines.join(copied, key).where(at("") != F.col("first")).select("doc", "line", "h")
-
-    posted = sets.select("f.doc", "f.line", "f.h", "f.n", F.posexplode("f.prefix").alias("k", "code"))
-    by_code = Window.partitionBy("code").orderBy("doc", "line")
-    leader = F.first(F.struct("doc", "line", "n", "k")).over(by_code)
-    met = stored(
-        posted.withColumn("leader", leader).withColumn("next", F.lead("line").over(by_code))
-        .where((F.col("next").isNotNull()) | (F.col("leader.doc") != F.col("doc")) | (F.col("leader.line") != F.col("line"))).drop("next"),
-        "lines",
-    )
-
-    def possible(n: str, k: str, m: str, j: str) -> Column:
-        need = F.lit(similarity / (1 + similarity)) * (F.col(n) + F.col(m)) - 1e-9
-        return 1 + F.least(F.col(n) - F.col(k), F.col(m) - F.col(j)) - 1 >= need
+    equal = lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h")
+
+    # Within a share of a word's lines, each line first meets the earliest one.
+    posted = sets.select("f.doc", "f.line", "f.n", "f.marks", F.posexplode("f.prefix").alias("k", "code")).withColumn("shares", _share("code"))
+    posted = posted.withColumn("share", F.when(F.col("shares") > 1, F.pmod(F.xxhash64("doc", "line"), "shares")).otherwise(0))
+    in_share = Window.partitionBy("code", "share").orderBy("doc", "line")
+    leader = F.first(F.struct("doc", "line", "n", "k", "marks")).over(in_share.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def possible(other: str) -> Column:
+        """Whether lengths, places of the shared word and marks allow the similarity."""
+        n, k, marks = (F.col(f"{other}{c}") for c in ("n", "k", "marks"))
+        words = F.col("n") + n
+        shared = F.least(F.col("n") - F.col("k"), n - k)
+        differ = F.bit_count(F.col("marks").bitwiseXOR(marks))
+        return (shared >= F.lit(similarity / (1 + similarity)) * words - 1e-9) & (differ <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9)
+
+    leads = (F.col("leader.doc") == F.col("doc")) & (F.col("leader.line") == F.col("line"))
+    met = posted.withColumn("leader", leader).withColumn("next", F.lead("line").over(in_share)).withColumn("leads", leads)
+    met = met.where("not leads or next is not null or shares > 1").withColumn("near", F.when(~F.col("leads") & possible("leader."), F.struct("leader.doc", "leader.line")))
+    met = stored(met.select("code", "doc", "line", "n", "k", "marks", "near"), "lines")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Lines of ``pairs`` (doc, line, h, doc2, line2) that are similar enough."""
+        """Lines of ``pairs`` (doc, line, doc2, line2) that are similar enough."""
         pairs = stored(pairs.distinct(), "lines")
-        ends = stored(pairs.select("doc", "line").union(pairs.select("doc2", "line2")).distinct(), "lines")
-        some = docs.select(F.col("doc_id").alias("doc"), "text").join(ends.select("doc").distinct(), "doc", "left_semi")
-        some = some.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "s")).join(ends, ["doc", "line"], "left_semi")
-        words = stored(some.select("doc", "line", _codes("s", rarity).alias("codes")), "lines")
+        ends = pairs.select("doc", "line").union(pairs.select("doc2", "line2")).groupBy("doc").agg(F.collect_set("line").alias("ends"))
+        some = docs.select(F.col("doc_id").alias("doc"), "text").join(ends, "doc")
+        some = once(some, parts=F.split("text", "\n")).select("doc", "parts", F.explode("ends").alias("line"))
+        some = some.select("doc", "line", F.get("parts", "line").alias("s")).where("s is not null")
+        words = stored(once(some, codes=_codes("s", rarity)).select("doc", "line", F.xxhash64("s").alias("h"), "codes"), "lines")
         other = words.select(F.col("doc").alias("doc2"), F.col("line").alias("line2"), F.col("codes").alias("codes2"))
-        both = pairs.join(words, ["doc", "line"]).join(other, ["doc2", "line2"])
-        shared = F.size(F.array_intersect("codes", "codes2"))
-        return both.where(shared >= F.lit(similarity) * (F.size("codes") + F.size("codes2") - shared) - 1e-9).select("doc", "line", "h").distinct()
-
-    first = met.where((F.col("leader.doc") != F.col("doc")) | (F.col("leader.line") != F.col("line")))
-    first = first.select("doc", "line", "h", "n", "k", F.col("leader.doc").alias("doc2"), F.col("leader.line").alias("line2"), F.col("leader.n").alias("m"), F.col("leader.k").alias("j"))
-    similar = stored(verified(first.where(possible("n", "k", "m", "j")).select("doc", "line", "h", "doc2", "line2")), "lines")
-    open_ = met.join(similar, ["doc", "line"], "left_anti").select("code", "doc", "line", "h", "n", "k", "leader")
-    others = met.select("code", F.col("doc").alias("doc2"), F.col("line").alias("line2"), F.col("n").alias("m"), F.col("k").alias("j"))
-    later = open_.join(others, "code").where(
-        ((F.col("doc2") < F.col("doc")) | (F.col("doc2") == F.col("doc")) & (F.col("line2") < F.col("line")))
-        & ((F.col("doc2") != F.col("leader.doc")) | (F.col("line2") != F.col("leader.line"))) & possible("n", "k", "m", "j")
-    )
-    return equal.union(similar).union(verified(later.select("doc", "line", "h", "doc2", "line2"))).distinct()
+        both = once(pairs.join(words, ["doc", "line"]).join(other, ["doc2", "line2"]), shared=F.size(F.array_intersect("codes", "codes2")))
+        return both.where(F.col("shared") >= F.lit(similarity) * (F.size("codes") + F.size("codes2") - F.col("shared")) - 1e-9).select("doc", "line", "h").distinct()
+
+    first = met.where("near is not null").select("doc", "line", F.col("near.doc").alias("doc2"), F.col("near.line").alias("line2"))
+    similar = stored(verified(first), "lines")
+    others = met.select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
+    earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
+    later = met.drop("near").join(similar, ["doc", "line"], "left_anti").join(others, "code").where(earlier & possible("other_"))
+    later = later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2"))
+    return equal.union(similar).union(verified(later)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -112,14 +129,21 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: i
     ``removed_lines``. Null texts and rows with a null doc_id stay as they are;
     a document may end up empty. Rows that share a doc_id count as one document."""
     gone = repeated_lines(docs.select("doc_id", "text"), similarity, least_words)
-    gone = gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("line", "h")).alias("_gone"))
-    joined = docs.join(stored(gone, "lines"), F.col("doc_id") == F.col("_doc"), "left")
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda s, k: ~F.array_contains("_gone", F.struct(k.alias("line"), F.xxhash64(s).alias("h"))))
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(parts) - F.size(kept))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    others = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c != "removed_lines"]
-    return joined.select(*others, removed.alias("removed_lines"))
+    gone = stored(gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("line", "h")).alias("_gone")), "lines")
+    joined = once(docs.join(gone, F.col("doc_id") == F.col("_doc"), "left"), _parts=F.when(F.col("_gone").isNotNull(), F.split("text", "\n")))
+    here = F.filter("_gone", lambda g: F.xxhash64(F.get("_parts", g["line"])) == g["h"])
+    cuts = F.concat(F.sort_array(F.array_distinct(F.transform(here, lambda g: g["line"]))), F.array(F.size("_parts")))
+    joined = once(joined, _cuts=cuts)
+
+    def between(cut: Column, k: Column) -> Column:
+        """The lines after the last removed one and before this one."""
+        after = F.when(k == 0, F.lit(0)).otherwise(F.get("_cuts", k - 1) + 1)
+        return F.slice("_parts", after + 1, cut - after)
+
+    kept = F.array_join(F.flatten(F.transform("_cuts", between)), "\n")
+    joined = once(joined, _text=F.when(F.col("_parts").isNull(), F.col("text")).otherwise(kept))
+    others = [F.col(f"`{c}`") if c != "text" else F.col("_text").alias("text") for c in docs.columns if c != "removed_lines"]
+    return joined.select(*others, F.coalesce(F.size("_cuts") - 1, F.lit(0)).alias("removed_lines"))
 
 
 def deduplicated_documents(spark, folder: str) -> DataFrame:
