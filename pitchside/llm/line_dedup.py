@@ -99,9 +99,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         return (shared >= F.lit(similarity / (1 + similarity)) * words - 1e-9) & (differ <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9)
 
     leads = (F.col("leader.doc") == F.col("doc")) & (F.col("leader.line") == F.col("line"))
-    met = posted.withColumn("leader", leader).withColumn("next", F.lead("line").over(in_share)).withColumn("leads", leads)
-    met = met.where("not leads or next is not null or shares > 1").withColumn("near", F.when(~F.col("leads") & possible("leader."), F.struct("leader.doc", "leader.line")))
-    met = stored(met.select("code", "doc", "line", "n", "k", "marks", "near"), "lines")
+    # A line that leads, or whose word only one other line has, needs no second comparison.
+    place, next_, third = F.row_number().over(in_share), F.lead("line").over(in_share), F.lead("line", 2).over(in_share)
+    met = posted.select("*", leader.alias("leader"), place.alias("place"), next_.alias("next"), third.alias("third")).withColumn("leads", leads)
+    met = met.withColumn("open", F.expr("shares > 1 or place > 2")).withColumn("others", F.expr("open or place = 2 and next is not null or third is not null"))
+    met = met.withColumn("near", F.when(~F.col("leads") & possible("leader."), F.struct("leader.doc", "leader.line")))
+    met = stored(met.select("code", "doc", "line", "n", "k", "marks", "near", "open", "others").where("near is not null or others"), "lines")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Lines of ``pairs`` (doc, line, doc2, line2) that are similar enough."""
@@ -117,9 +120,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
 
     first = met.where("near is not null").select("doc", "line", F.col("near.doc").alias("doc2"), F.col("near.line").alias("line2"))
     similar = stored(verified(first), "lines")
-    others = met.select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
+    others = met.where("others").select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
     earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
-    later = met.drop("near").join(similar, ["doc", "line"], "left_anti").join(others, "code").where(earlier & possible("other_"))
+    later = met.where("open").drop("near", "open", "others").join(similar, ["doc", "line"], "left_anti").join(others, "code").where(earlier & possible("other_"))
     later = later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2"))
     return equal.union(similar).union(verified(later)).distinct()
 
