@@ -18,7 +18,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.batches import once, stored
+from pitchside.llm.batches import discard, once, stored
 
 SLOTS = 1 << 16
 SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
@@ -37,18 +37,18 @@ def _words(line: Column) -> Column:
 
 def _rarity(docs: DataFrame) -> Column:
     """Level of each word slot, 0 to 127 by the logarithm of its count in all
-    texts: one fixed-size array, however large the vocabulary."""
+    texts, as the top byte of a number: one fixed-size array, however large the
+    vocabulary."""
     words = docs.select(F.explode(_words(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")))).alias("w"))
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(SLOTS - 1).alias("slot")).count()
-    level = dict.fromkeys(range(SLOTS), 0) | {s: min(127, int(4 * log2(n))) for s, n in counts.collect()}
+    level = dict.fromkeys(range(SLOTS), 0) | {s: min(127, int(4 * log2(n))) << 56 for s, n in counts.collect()}
     return F.split(F.lit(",".join(map(str, level.values()))), ",").cast("array<bigint>")
 
 
 def _codes(line: str, rarity: Column) -> Column:
     """The line's distinct words as numbers, rarest first."""
     def code(h: Column) -> Column:
-        level = F.coalesce(F.get(rarity, h.bitwiseAND(SLOTS - 1).cast("int")), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.get(rarity, h.bitwiseAND(SLOTS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     hashes = F.array_distinct(F.transform(_words(F.col(line)), lambda w: F.xxhash64(w)))
     return F.sort_array(F.transform(hashes, code))
@@ -82,7 +82,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     key = ["set", "set2"]
     sets = stored(lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "n", "marks", "prefix")).alias("f"), F.count("*").alias("copies")), "lines")
     copied = sets.where("copies > 1").select(*key, F.struct("f.doc", "f.line").alias("first"))
-    equal = lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h")
+    equal = stored(lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h"), "lines")
+    discard(lines)
 
     # Within a share of a word's lines, each line first meets the earliest one.
     posted = sets.select("f.doc", "f.line", "f.n", "f.marks", F.posexplode("f.prefix").alias("k", "code")).withColumn("shares", _share("code"))
@@ -105,6 +106,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     met = met.withColumn("open", F.expr("shares > 1 or place > 2")).withColumn("others", F.expr("open or place = 2 and next is not null or third is not null"))
     met = met.withColumn("near", F.when(~F.col("leads") & possible("leader."), F.struct("leader.doc", "leader.line")))
     met = stored(met.select("code", "doc", "line", "n", "k", "marks", "near", "open", "others").where("near is not null or others"), "lines")
+    discard(sets)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Lines of ``pairs`` (doc, line, doc2, line2) that are similar enough."""
@@ -116,15 +118,20 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         words = stored(once(some, codes=_codes("s", rarity)).select("doc", "line", F.xxhash64("s").alias("h"), "codes"), "lines")
         other = words.select(F.col("doc").alias("doc2"), F.col("line").alias("line2"), F.col("codes").alias("codes2"))
         both = once(pairs.join(words, ["doc", "line"]).join(other, ["doc2", "line2"]), shared=F.size(F.array_intersect("codes", "codes2")))
-        return both.where(F.col("shared") >= F.lit(similarity) * (F.size("codes") + F.size("codes2") - F.col("shared")) - 1e-9).select("doc", "line", "h").distinct()
+        alike = F.col("shared") >= F.lit(similarity) * (F.size("codes") + F.size("codes2") - F.col("shared")) - 1e-9
+        found = stored(both.where(alike).select("doc", "line", "h").distinct(), "lines")
+        discard(pairs, words)
+        return found
 
     first = met.where("near is not null").select("doc", "line", F.col("near.doc").alias("doc2"), F.col("near.line").alias("line2"))
-    similar = stored(verified(first), "lines")
+    similar = verified(first)
     others = met.where("others").select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
     earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
     later = met.where("open").drop("near", "open", "others").join(similar, ["doc", "line"], "left_anti").join(others, "code").where(earlier & possible("other_"))
     later = later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2"))
-    return equal.union(similar).union(verified(later)).distinct()
+    late = verified(later)
+    discard(met)
+    return equal.union(similar).union(late).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
