@@ -85,11 +85,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     equal = stored(lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h"), "lines")
     discard(lines)
 
-    # Within a share of a word's lines, each line first meets the earliest one.
-    posted = sets.select("f.doc", "f.line", "f.n", "f.marks", F.posexplode("f.prefix").alias("k", "code")).withColumn("shares", _share("code"))
-    posted = posted.withColumn("share", F.when(F.col("shares") > 1, F.pmod(F.xxhash64("doc", "line"), "shares")).otherwise(0))
-    in_share = Window.partitionBy("code", "share").orderBy("doc", "line")
-    leader = F.first(F.struct("doc", "line", "n", "k", "marks")).over(in_share.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def posted(some: DataFrame) -> DataFrame:
+        return some.select("f.doc", "f.line", "f.n", "f.marks", F.posexplode("f.prefix").alias("k", "code"))
 
     def possible(other: str) -> Column:
         """Whether lengths, places of the shared word and marks allow the similarity."""
@@ -99,14 +96,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         differ = F.bit_count(F.col("marks").bitwiseXOR(marks))
         return (shared >= F.lit(similarity / (1 + similarity)) * words - 1e-9) & (differ <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9)
 
-    leads = (F.col("leader.doc") == F.col("doc")) & (F.col("leader.line") == F.col("line"))
-    # A line that leads, or whose word only one other line has, needs no second comparison.
-    place, next_, third = F.row_number().over(in_share), F.lead("line").over(in_share), F.lead("line", 2).over(in_share)
-    met = posted.select("*", leader.alias("leader"), place.alias("place"), next_.alias("next"), third.alias("third")).withColumn("leads", leads)
-    met = met.withColumn("open", F.expr("shares > 1 or place > 2")).withColumn("others", F.expr("open or place = 2 and next is not null or third is not null"))
-    met = met.withColumn("near", F.when(~F.col("leads") & possible("leader."), F.struct("leader.doc", "leader.line")))
-    met = stored(met.select("code", "doc", "line", "n", "k", "marks", "near", "open", "others").where("near is not null or others"), "lines")
-    discard(sets)
+    # Within a share of a word's lines, each line first meets the earliest one.
+    shares = _share("code")
+    share = F.when(shares > 1, F.pmod(F.xxhash64("doc", "line"), shares)).otherwise(0)
+    in_share = Window.partitionBy("code", "share").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leader = F.first(F.struct("doc", "line", "n", "k", "marks")).over(in_share)
+    met = posted(sets).withColumn("share", share).withColumn("leader", leader)
+    met = met.where((F.struct("leader.doc", "leader.line") != F.struct("doc", "line")) & possible("leader."))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Lines of ``pairs`` (doc, line, doc2, line2) that are similar enough."""
@@ -123,14 +119,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         discard(pairs, words)
         return found
 
-    first = met.where("near is not null").select("doc", "line", F.col("near.doc").alias("doc2"), F.col("near.line").alias("line2"))
-    similar = verified(first)
-    others = met.where("others").select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
+    similar = verified(met.select("doc", "line", F.col("leader.doc").alias("doc2"), F.col("leader.line").alias("line2")))
+
+    # Lines still unmatched then meet all earlier ones.
+    found = similar.select(F.struct("doc", "line").alias("found"))
+    unmatched = sets.join(found, F.struct("f.doc", "f.line") == F.col("found"), "left_anti")
+    others = posted(sets).select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
     earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
-    later = met.where("open").drop("near", "open", "others").join(similar, ["doc", "line"], "left_anti").join(others, "code").where(earlier & possible("other_"))
-    later = later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2"))
-    late = verified(later)
-    discard(met)
+    later = posted(unmatched).join(others, "code").where(earlier & possible("other_"))
+    late = verified(later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2")))
+    discard(sets)
     return equal.union(similar).union(late).distinct()
 
 
