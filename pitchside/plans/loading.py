@@ -14,9 +14,13 @@ warehouse, and keeps a small journal of the load ids it is about to write:
 4. a ``done`` journal row closes the run.
 
 If a run stops between steps, the next run first settles it: when the
-history already holds its load ids the run had finished; otherwise any rows
-it appended are removed by an atomic table replacement and its objects are
-due again. So a restart loads every version exactly once.
+history already holds all its load ids the run had finished; otherwise what
+it appended to either table is removed by an atomic table replacement and its
+objects are due again. So a restart loads every version exactly once.
+
+A backfill removes earlier rows too, so its journal rows say ``replacing``: it
+writes the history first and then replaces the table in one step. If it stops
+before that step, its history rows are removed, as if it had never begun.
 """
 
 from __future__ import annotations
@@ -83,22 +87,38 @@ def _close_run(spark: SparkSession, wh: Warehouse, run_id: str, state: str) -> N
     spark.createDataFrame(row, JOURNAL_SCHEMA).write.mode("append").parquet(wh.journal_dir)
 
 
+def _forget(spark: SparkSession, table: str, ids: DataFrame) -> None:
+    """Remove the rows of loads ``ids`` from ``table``, atomically."""
+    held = spark.table(table)
+    if held.join(ids, "load_id", "left_semi").limit(1).count():
+        log.warning("removing rows of an interrupted run from %s", table)
+        replace_table(spark, table, held.join(ids, "load_id", "left_anti").select(*held.columns))
+
+
 def recover(spark: SparkSession, wh: Warehouse) -> None:
     """Settle runs that stopped before their journal was closed."""
     journal = _journal(spark, wh)
-    closed = journal.where(F.col("state") != "pending").select("run_id").distinct()
-    open_runs = [r["run_id"] for r in journal.where("state = 'pending'").select("run_id").distinct().join(closed, "run_id", "left_anti").collect()]
-    for run_id in open_runs:
-        ids = journal.where((F.col("run_id") == run_id) & (F.col("state") == "pending")).select("load_id")
-        history = spark.table(wh.history)
-        if history.join(ids, "load_id", "left_semi").limit(1).count():
-            _close_run(spark, wh, run_id, "done")
-            continue
-        target = spark.table(wh.target)
-        if target.join(ids, "load_id", "left_semi").limit(1).count():
-            log.warning("removing rows of interrupted run %s", run_id)
-            replace_table(spark, wh.target, target.join(F.broadcast(ids), "load_id", "left_anti").select(*target.columns))
-        _close_run(spark, wh, run_id, "aborted")
+    planned = F.col("load_id").isNotNull()
+    closed = journal.where(~planned).select("run_id").distinct()
+    open_runs = journal.where(planned).select("run_id", "state").distinct().join(closed, "run_id", "left_anti")
+    for run_id, state in open_runs.collect():
+        ids = journal.where((F.col("run_id") == run_id) & planned).select("load_id").distinct()
+        if state == "replacing":
+            finished = spark.table(wh.target).join(ids, "load_id", "left_semi").limit(1).count() > 0
+        else:
+            finished = not ids.join(spark.table(wh.history), "load_id", "left_anti").limit(1).count()
+        if not finished:
+            _forget(spark, wh.target, ids)
+            _forget(spark, wh.history, ids)
+        _close_run(spark, wh, run_id, "done" if finished else "aborted")
+
+
+def _plan_run(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_id: str, state: str) -> DataFrame:
+    """Name the load ids of ``objects`` in the journal, and return them."""
+    objects.select(
+        F.lit(run_id).alias("run_id"), _load_id(run_id).alias("load_id"), "object_key", "etag", F.lit(state).alias("state")
+    ).write.mode("append").parquet(wh.journal_dir)
+    return _journal(spark, wh).where(F.col("run_id") == run_id).select("object_key", "etag", "load_id")
 
 
 def due_objects(listing: DataFrame, history: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -158,15 +178,7 @@ def load_objects(
     Returns the run id and the staged rows."""
     run_id = run_id or uuid.uuid4().hex
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    planned_rows = objects.select(
-        F.lit(run_id).alias("run_id"), _load_id(run_id).alias("load_id"), "object_key", "etag", F.lit("pending").alias("state")
-    )
-    planned_rows.write.mode("append").parquet(wh.journal_dir)
-    planned = (
-        _journal(spark, wh)
-        .where((F.col("run_id") == run_id) & (F.col("state") == "pending"))
-        .select("object_key", "etag", "load_id")
-    )
+    planned = _plan_run(spark, objects, wh, run_id, "pending")
     staging_dir = f"{wh.journal_dir.rstrip('/')}-staging/{run_id}"
     staged = stage_rows(spark, content, planned, staging_dir)
     layouts = spark.read.parquet(staging_dir + "-layouts")
@@ -213,13 +225,12 @@ def backfill_folder_dates(
     run_id = uuid.uuid4().hex
     loaded_at = dt.datetime.now(dt.timezone.utc)
     objects = records.in_place_read_set(listing, prefix).where(in_range("object_key"))
-    planned = objects.select("object_key", "etag", _load_id(run_id).alias("load_id"))
+    planned = _plan_run(spark, objects, wh, run_id, "replacing")
     staging_dir = f"{wh.journal_dir.rstrip('/')}-staging/{run_id}"
     staged = stage_rows(spark, content, planned, staging_dir)
     layouts = spark.read.parquet(staging_dir + "-layouts")
     replaced_ids = spark.table(wh.history).where(in_range("object_key")).select("load_id")
-    # History first: if the run stops before the table is replaced, a rerun
-    # treats this run's ids as in range and its (absent) rows as replaced.
+    # History first: once the table is replaced, nothing of the run is left to do.
     append_to_table(history_rows(spark, planned, staged, layouts, loaded_at), wh.history)
     target = spark.table(wh.target)
     kept = target.join(replaced_ids, "load_id", "left_anti").select(*target.columns)
@@ -227,8 +238,9 @@ def backfill_folder_dates(
         *TARGET_VALUE_COLUMNS, "load_id", F.lit(loaded_at).cast("timestamp").alias("loaded_at")
     )
     replace_table(spark, wh.target, kept.unionByName(added))
+    _close_run(spark, wh, run_id, "done")
     new_ids = staged.select("load_id").distinct().withColumn("from_backfill", F.lit(True))
-    result = spark.table(wh.target).join(F.broadcast(new_ids), "load_id", "left")
+    result = spark.table(wh.target).join(new_ids, "load_id", "left")
     return result.select(*TARGET_VALUE_COLUMNS, F.coalesce("from_backfill", F.lit(False)).alias("from_backfill"))
 
 

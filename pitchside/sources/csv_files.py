@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.sinks.csv import READ_OPTIONS
+
 
 def scan_csv_header(spark: SparkSession, path, **options) -> DataFrame:
     """All files at ``path`` as CSV with header names; every column a string."""
@@ -28,18 +30,11 @@ def scan_csv_positional(spark: SparkSession, path: str, columns, **options) -> D
     """Skip each file's header and bind fields by position to ``columns``
     (all strings), whatever the header says. Rows with the wrong number of
     fields keep their text in ``_corrupt_record``. Column pruning is off so
-    that malformed rows are found whatever columns a query reads."""
+    that malformed rows are found whatever columns a query reads. An empty
+    field is null and ``""`` is the empty string."""
     fields = [T.StructField(c, T.StringType()) for c in columns]
     schema = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
-    opts = {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "_corrupt_record",
-        "columnPruning": "false",
-        **options,
-    }
+    opts = {**READ_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record", **options}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
@@ -52,11 +47,13 @@ def union_files(spark: SparkSession, paths: list[str], check_headers: bool = Tru
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv", **options) -> DataFrame:
     """Read ``path`` with a declared schema; a path without input files is a
-    successful no-op that yields no rows."""
+    successful no-op that yields no rows. The folder above it must exist, so
+    that a mistyped root is an error."""
     try:
         return spark.read.schema(schema).options(**options).format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            spark.read.format("binaryFile").load(path.rstrip("/").rpartition("/")[0])  # fails if there is none
             return spark.createDataFrame([], schema)
         raise
 
@@ -71,9 +68,9 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         .load(base + ("*" if not prefix.endswith("/") else ""))
     )
     return df.select(
-        F.col("path").alias("uri"),
-        F.url_decode(F.col("path")).alias("path"),
-        F.url_decode(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.col("_metadata.file_path").alias("uri"),
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
         "length",
     )
 

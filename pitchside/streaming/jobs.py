@@ -193,21 +193,19 @@ def stream_late_files_watermark(
     spark: SparkSession, arrivals_dir: str, paths: StreamPaths, table: str, lateness: str = "7 days",
     max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
-    """Daily counts per feed and folder date where the folder date is the
-    event time: a watermark ``lateness`` behind the newest folder date seen
-    drops deliveries that arrive later than that, and lets Spark forget
-    closed days. Results are upserted into ``table``."""
-    stream = arrivals(spark, arrivals_dir, max_files_per_trigger)
-    dated = stream.select(
+    """Daily counts per feed and folder date, without deliveries written more
+    than ``lateness`` after their folder date. Each delivery is judged by its own
+    dates: what else a micro-batch holds, or a misdated folder, changes nothing.
+    State is one row per feed and day. Results are upserted into ``table``."""
+    dated = arrivals(spark, arrivals_dir, max_files_per_trigger).select(
         feed_of("object_key", prefix).alias("feed"),
         folder_date("object_key", prefix).alias("folder_date"),
-        "size_bytes",
-    ).where(F.col("folder_date").isNotNull()).withColumn("event_time", F.col("folder_date").cast("timestamp"))
+        "size_bytes", "last_modified",
+    )
     counts = (
-        dated.withWatermark("event_time", lateness)
-        .groupBy("feed", F.window("event_time", "1 day").alias("day"))
+        dated.where(F.col("last_modified") <= F.col("folder_date").cast("timestamp") + F.expr(f"interval {lateness}"))
+        .groupBy("feed", "folder_date")
         .agg(F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").alias("n_bytes"))
-        .select("feed", F.to_date(F.col("day.start")).alias("folder_date"), "n_objects", "n_bytes")
     )
     _keyed_table(spark, table, paths.sink + "/v-initial", COUNTS_SCHEMA)
     writer = counts.writeStream.outputMode("update").foreachBatch(

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,6 +167,19 @@ def test_glob_positional_and_empty(spark):
     assert got[1]["_corrupt_record"] is not None and got[2]["_corrupt_record"] is not None
     schema = T.StructType([T.StructField("a", T.StringType())])
     assert read_or_empty(spark, folder + "/nothing-here", schema).count() == 0
+    with pytest.raises(AnalysisException):
+        read_or_empty(spark, folder + "/mistyped/nothing-here", schema)
+    blank = write(folder + "-blank", "load.csv", 'a,b\n"",\n')
+    assert scan_csv_positional(spark, blank, ["a", "b"]).select("a", "b").first() == ("", None)
+
+
+def test_listed_files_keep_their_names_and_share_uris_with_rows(spark):
+    root = new_work_dir(spark, "test-names")
+    for name in ("a+b.csv", "50% off.csv", "x y.csv"):
+        write(root, f"in/{name}", "a\n1\n")
+    listed = list_files(spark, root, "in/").collect()
+    assert sorted(r["file_name"] for r in listed) == ["50% off.csv", "a+b.csv", "x y.csv"]
+    assert {r["uri"] for r in listed} == {r["uri"] for r in read_prefix(spark, root, "in/").collect()}
 
 
 def test_source_tree_listing_and_landing(spark):

@@ -152,6 +152,60 @@ def test_incremental_restart_after_a_stop_loads_each_row_once(spark, folder):
     assert spark.table(wh.target).count() == n0 + len(exp_rows)
 
 
+def _stop_after(monkeypatch, wh, point):
+    """Let the next run end with an error right after ``point``."""
+    append, replace = loading.append_to_table, loading.replace_table
+
+    def appended(df, table):
+        half = point == "half the history" and table == wh.history
+        append(df.where("load_id % 2 = 0") if half else df, table)
+        if half or (point, table) in (("rows", wh.target), ("history", wh.history)):
+            raise InterruptedError(point)
+
+    def replaced(*args):
+        replace(*args)
+        raise InterruptedError(point)
+
+    monkeypatch.setattr(loading, "append_to_table", appended)
+    if point == "table":
+        monkeypatch.setattr(loading, "replace_table", replaced)
+
+
+@pytest.mark.parametrize("point", ["rows", "half the history", "history"])
+def test_load_stopped_anywhere_ends_as_an_uninterrupted_one(spark, folder, monkeypatch, point):
+    wh = _warehouse(spark, folder)
+    listing, content = tables.listing(spark, folder), tables.records(spark, folder)
+    n0, h0 = spark.table(wh.target).count(), spark.table(wh.history).count()
+    expected, due, info = _due_accepted(folder)
+    with monkeypatch.context() as patch:
+        _stop_after(patch, wh, point)
+        with pytest.raises(InterruptedError):
+            loading.load_new_files(spark, listing, content, wh)
+    loading.load_new_files(spark, listing, content, wh)
+    assert spark.table(wh.target).count() == n0 + len(expected)
+    failed = sum(not info[k]["mapped"] for k in due.object_key) if point == "history" else 0  # tried again
+    assert spark.table(wh.history).count() == h0 + len(due) + failed
+
+
+@pytest.mark.parametrize("point", ["half the history", "history", "table"])
+def test_backfill_stopped_anywhere_loses_no_rows(spark, folder, monkeypatch, point):
+    listing, content = tables.listing(spark, folder), tables.records(spark, folder)
+    dates = dt.date(2025, 6, 1), dt.date(2025, 6, 30)
+    ends = []
+    for stopped in (False, True):
+        wh = _warehouse(spark, folder)
+        if stopped:
+            with monkeypatch.context() as patch:
+                _stop_after(patch, wh, point)
+                with pytest.raises(InterruptedError):
+                    loading.backfill_folder_dates(spark, listing, content, wh, *dates)
+        if point == "table" and not stopped:
+            loading.backfill_folder_dates(spark, listing, content, wh, *dates)
+        loading.load_new_files(spark, listing, content, wh)
+        ends.append(rows(spark.table(wh.target).select(*TARGET_VALUE_COLUMNS).collect()))
+    assert ends[0] == ends[1]
+
+
 def test_backfill_replaces_the_range_and_reruns_the_same(spark, folder):
     wh = _warehouse(spark, folder)
     listing, content = tables.listing(spark, folder), tables.records(spark, folder)

@@ -147,3 +147,20 @@ def test_stream_hourly_rejects(spark, folder):
         a[3] += per_obj[k][1]
     exp = rows([[h, *a] for h, a in agg.items()])
     assert final == exp, diff(final, exp)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 6])
+def test_late_deliveries_are_dropped_whatever_the_batch(spark, folder, files_per_batch):
+    watched = local(new_work_dir(spark, "test-arrivals"))
+    publish(arrival_files(spark, folder), watched, 0)
+    paths = jobs.StreamPaths(new_work_dir(spark, "test-late"))
+    got = jobs.stream_late_files_watermark(spark, watched, paths, new_table_name("late"), max_files_per_trigger=files_per_batch)
+    expected = defaultdict(int)
+    for r in B.load(folder, "bucket_objects").itertuples():
+        day = B.folder_date(r.object_key)
+        if day and r.last_modified.replace(tzinfo=None) <= dt.datetime.combine(day, dt.time()) + dt.timedelta(days=7):
+            expected[day] += 1
+    total = defaultdict(int)
+    for r in got.collect():
+        total[r["folder_date"]] += r["n_objects"]
+    assert total == expected
