@@ -13,6 +13,7 @@ then joined with all others that they meet.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log2
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from pitchside.llm.batches import discard, once, stored
 
 SLOTS = 1 << 16
 SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
+TURNS = 2  # the words are compared in so many turns; each turn's shuffle files go before the next
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -126,9 +128,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     unmatched = sets.join(found, F.struct("f.doc", "f.line") == F.col("found"), "left_anti")
     others = posted(sets).select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
     earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
-    later = posted(unmatched).join(others, "code").where(earlier & possible("other_"))
-    late = verified(later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2")))
-    discard(sets)
+    turns = []
+    for turn in range(TURNS):
+        now = F.pmod("code", F.lit(TURNS)) == turn
+        later = posted(unmatched).where(now).join(others.where(now), "code").where(earlier & possible("other_"))
+        later = later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2"))
+        turns.append(stored(later.distinct(), "lines"))
+    late = verified(reduce(DataFrame.union, turns))
+    discard(sets, *turns)
     return equal.union(similar).union(late).distinct()
 
 
