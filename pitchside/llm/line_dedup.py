@@ -70,14 +70,14 @@ def _share(code: str) -> Column:
     return F.pow(F.lit(2), F.greatest(doublings, F.lit(0))).cast("int")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """(doc, line, h) of each line to remove: its document, its
     number from 0 and its hash. A line goes if an earlier line (by doc_id,
     then number) has at least the given word similarity. Lines of fewer than
-    ``least_words`` distinct words stay: they are too short to tell a copy."""
+    ``least_words`` distinct words stay, and blank ones always do."""
     rarity = _rarity(docs)
     keep = F.size("codes") - F.ceil(F.lit(similarity) * F.size("codes") - 1e-9) + 1
-    lines = once(_lines(docs).where("doc is not null"), codes=_codes("s", rarity)).where(F.size("codes") >= least_words)
+    lines = once(_lines(docs).where("doc is not null"), codes=_codes("s", rarity)).where(F.size("codes") >= max(least_words, 1))
     lines = stored(
         lines.select("doc", "line", F.xxhash64("s").alias("h"), F.xxhash64("codes").alias("set"), F.xxhash64(F.lit(1), "codes").alias("set2"),
                      F.size("codes").alias("n"), _marks("codes").alias("marks"), F.slice("codes", 1, keep.cast("int")).alias("prefix")), "lines")
@@ -86,6 +86,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     copied = sets.where("copies > 1").select(*key, F.struct("f.doc", "f.line").alias("first"))
     equal = stored(lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h"), "lines")
     discard(lines)
+    # One word more or less takes a very short line below the similarity: only equal sets reach it.
+    longer = sets.where(F.col("f.n") >= F.lit(similarity) * (F.col("f.n") + 1) - 1e-9)
 
     def posted(some: DataFrame) -> DataFrame:
         return some.select("f.doc", "f.line", "f.n", "f.marks", F.posexplode("f.prefix").alias("k", "code"))
@@ -103,7 +105,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     share = F.when(shares > 1, F.pmod(F.xxhash64("doc", "line"), shares)).otherwise(0)
     in_share = Window.partitionBy("code", "share").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     leader = F.first(F.struct("doc", "line", "n", "k", "marks")).over(in_share)
-    met = posted(sets).withColumn("share", share).withColumn("leader", leader)
+    met = posted(longer).withColumn("share", share).withColumn("leader", leader)
     met = met.where((F.struct("leader.doc", "leader.line") != F.struct("doc", "line")) & possible("leader."))
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -125,8 +127,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
 
     # Lines still unmatched then meet all earlier ones.
     found = similar.select(F.struct("doc", "line").alias("found"))
-    unmatched = sets.join(found, F.struct("f.doc", "f.line") == F.col("found"), "left_anti")
-    others = posted(sets).select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
+    unmatched = longer.join(found, F.struct("f.doc", "f.line") == F.col("found"), "left_anti")
+    others = posted(longer).select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
     earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
     turns = []
     for turn in range(TURNS):
@@ -139,7 +141,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     return equal.union(similar).union(late).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """``docs`` (doc_id, text, others) without repeated lines, and
     ``removed_lines``. Null texts and rows with a null doc_id stay as they are;
     a document may end up empty. Rows that share a doc_id count as one document."""
@@ -167,6 +169,6 @@ def deduplicated_documents(spark, folder: str) -> DataFrame:
 
 
 def line_stage(spark, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without repeated lines; documents left without any text go."""
+    """``docs`` without repeated lines; documents left without any word go."""
     clean = drop_repeated_lines(docs)
-    return clean.where("removed_lines = 0 or trim(text) <> ''").select(docs.columns)
+    return clean.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).select(docs.columns)

@@ -144,15 +144,22 @@ def test_removed_lines_are_those_of_all_pairs(spark):
         kept = []
         for line in text.split("\n"):
             s = set(line.split())
-            if len(s) < 5 or all(len(s & o) < 0.8 * len(s | o) for o in seen):
+            if not s or all(len(s & o) < 0.8 * len(s | o) for o in seen):
                 kept.append(line)
-            if len(s) >= 5:
+            if s:
                 seen.append(s)
         expected.append("\n".join(kept))
     got = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
     assert [r["text"] for r in got] == expected
 
 
+def test_short_repeats_go_and_whole_copies_leave_nothing(spark):
+    text = "Summary\n\nwe met on monday and agreed on the plan\nTo do:\n\nbuy new nets"
+    docs = table(spark, [text, text, "Summary\nnew nets\nTo do: now", None, "\n"])
+    got = line_dedup.line_stage(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"]) for r in got] == [(0, text), (2, "new nets\nTo do: now"), (3, None), (4, "\n")]
+
+
 def test_model_is_a_distribution_and_rules_equal_plain_ones():
     keys, _ = perplexity.keys_of(sentences(50))
     found, counts = np.unique(keys, return_counts=True)
