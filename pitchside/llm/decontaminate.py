@@ -111,6 +111,10 @@ def leaked_items(spark, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a null doc_id stay."""
-    hits = stored(find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct(), "leaks")
+    """``docs`` without those that hold a benchmark item or a line of one that is
+    long enough to name it: removing repeated lines may have left no more of a
+    quoted item. Rows with a null doc_id stay."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    hits = stored(find_items(docs, items.union(lines)).select("doc_id").distinct(), "leaks")
     return docs.join(hits, "doc_id", "left_anti").select(docs.columns)

@@ -107,6 +107,13 @@ def test_edited_items_are_found_and_others_not(spark):
     assert found[0]["start"] == len(others[0]) + 1 and found[0]["end"] - found[0]["start"] == len(item)
 
 
+def test_documents_left_with_one_line_of_an_item_go(spark, tmp_path):
+    first, second, other = sentences(3, 12, 8)
+    spark.createDataFrame([(1, f"{first}\n{second}\nyes")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, [f"{other} {second}", f"{other}\nyes", f"{first}\n{second}\nyes", None])
+    assert {r["doc_id"] for r in decontaminate.drop_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_guess_cost_tells_placeholders_from_secrets():
     # Invented values, none of them a real credential.
     assert max(map(secrets.guess_bits, ("password123", "qwertyuiop", "aaaaaaaaaaaa", "admin2019"))) < 35
