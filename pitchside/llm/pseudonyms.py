@@ -16,13 +16,25 @@ from pyspark.sql import DataFrame
 
 from pitchside.llm.batches import map_texts
 
-PATTERN = re.compile(
-    r"(?<![\w.@+-])(?:(?P<email>[A-Za-z0-9][\w.+-]*@(?:[\w-]+\.)+[A-Za-z]{2,})"
-    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<date>(?:19|20)\d\d([-/.])[01]\d\4[0-3]\d)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<ssn>\d{3}-\d{2}-\d{4})"
-    r"|(?P<phone>\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}))(?![\w@]|\.\d)", re.ASCII)
+FORMATS = {  # tried in this order at each place
+    "email": r"[A-Za-z0-9][\w.+-]*@(?:[\w-]+\.)+[A-Za-z]{2,}",
+    "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "date": r"(?:19|20)\d\d(?P<d>[-/.])[01]\d(?P=d)[0-3]\d",
+    "card": r"\d{13,19}|\d{4}(?P<c>[ -])(?:\d{4}(?P=c)\d{4}(?P=c)\d{4}|\d{6}(?P=c)\d{4,5}|\d{5}(?P=c)\d{6})",
+    "ssn": r"\d{3}-\d{2}-\d{4}",
+    "phone": r"\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}",
+}
+
+
+def _pattern(formats: dict[str, str]) -> re.Pattern:
+    either = "|".join(f"(?P<{kind}>{form})" for kind, form in formats.items())
+    return re.compile(rf"(?<![\w.@+-])(?:{either})(?![\w@]|\.\d)", re.ASCII)
+
+
+PATTERN = _pattern(FORMATS)
+LATER = {kind: _pattern(dict(list(FORMATS.items())[k:])) for k, kind in enumerate(FORMATS, 1) if k < len(FORMATS)}
+ODD_CARD = _pattern({"card": r"\d(?:[ -]?\d){12,18}"})  # in groups that cards rarely have
+GROUP, IP = re.compile(r"\D*\d+", re.ASCII), re.compile(FORMATS["ip"], re.ASCII)
 FIRST, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 
@@ -91,27 +103,52 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     return value[:cut] + _spelled(value[cut:], key, kind, back)
 
 
-def kind_of(m: re.Match) -> str:
-    return next(k for k, v in m.groupdict().items() if v is not None)
+def _personal(text: str, key: bytes, back: bool) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, pseudonym) by start. Where no format's check passes, the
+    search goes on at the next group of digits, since several numbers may stand
+    side by side. Cards in odd groups are sought only in what is left: tried at
+    every group, they would pass their one-digit check by chance."""
+    found, at = [], 0
+    while m := PATTERN.search(text, at):
+        start = m.start()
+        while m and (new := pseudonym(m.lastgroup, m[0], key, back)) is None:
+            m = LATER[m.lastgroup].match(text, start)
+        if m:
+            found.append((start, m.end(), m.lastgroup, new))
+        at = m.end() if m else GROUP.match(text, start).end()
+    gaps = zip([0, *(f[1] for f in found)], [*(f[0] for f in found), len(text)])
+    odd = [m for a, b in gaps if b - a > 12 for m in ODD_CARD.finditer(text, a, b)]
+    found += [(m.start(), m.end(), "card", new) for m in odd if (new := pseudonym("card", m[0], key, back))]
+    return sorted(found)
 
 
 def replace(text: str, key: bytes, back: bool = False) -> tuple[str, list[dict]]:
-    found = []
-
-    def one(m: re.Match) -> str:
-        new = pseudonym(kind_of(m), m[0], key, back)
-        if new is None:
-            return m[0]
-        found.append({"kind": kind_of(m), "start": m.start(), "end": m.end()})
-        return new
-
-    return PATTERN.sub(one, text), found
+    """The text with pseudonyms, and their kinds and places in the given text.
+    ``back`` finds the pseudonyms by their formats; where numbers stand side by
+    side only ``restore`` is sure to find the same ones."""
+    parts, at, found = [], 0, _personal(text, key, back)
+    for start, end, _, new in found:
+        parts += text[at:start], new
+        at = end
+    return "".join([*parts, text[at:]]), [{"kind": kind, "start": start, "end": end} for start, end, kind, _ in found]
+
+
+def restore(text: str, found: list[dict], key: bytes) -> str:
+    """The text that ``replace`` was given, from the two values it returned."""
+    parts, at, shift = [], 0, 0
+    for f in found:
+        start, end = f["start"] + shift, f["end"] + shift
+        if f["kind"] == "ip":  # the only format whose length may change
+            end = IP.match(text, start).end()
+        parts += text[at:start], pseudonym(f["kind"], text[start:end], key, back=True)
+        at, shift = end, end - f["end"]
+    return "".join([*parts, text[at:]])
 
 
 def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, text with pseudonyms and ``found`` (kind, start, end in
     the given text). A null text stays null. Whoever holds ``key`` (1 to 64
-    bytes) can reverse them, so take it from a secret store."""
+    bytes) can reverse them with ``restore``, so take it from a secret store."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def make():

@@ -187,6 +187,22 @@ def test_pseudonyms_keep_formats_and_turn_back():
     assert pseudonyms.replace(new, b"key", back=True)[0] == text
 
 
+def test_numbers_side_by_side_are_all_replaced_and_restored():
+    # Invented personal data.
+    phones, ssn, card = ["345-678-9012", "345-678-9013"], "123-45-6789", "4539 1488 0343 6467"
+    cases = {
+        " ".join(phones): ["phone"] * 2, f"{ssn} {phones[0]}": ["ssn", "phone"], f"{phones[0]} {ssn} {card}": ["phone", "ssn", "card"],
+        f"12 {card}": ["card"], f"1235 {card} 123": ["card"], f"{card} {card} 10.0.0.255 {ssn}": ["card", "card", "ip", "ssn"],
+        "45391 48803 436467": ["card"], "1 2 3 4 5 6 7 8 9 10 11 12": [],
+    }
+    for text, kinds in cases.items():
+        for key in (b"%d" % k for k in range(40)):
+            new, found = pseudonyms.replace(text, key)
+            assert [f["kind"] for f in found] == kinds, text
+            assert all(text[f["start"] : f["end"]] not in new for f in found)
+            assert pseudonyms.restore(new, found, key) == text
+
+
 def test_marginals_equal_brute_force_and_spans_are_found():
     scores, stay = np.array([0.3, -1, 2, 0.5]), np.array([[0.8, 0.2], [0.4, 0.6]])
     weight = np.zeros(4)
