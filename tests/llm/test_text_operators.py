@@ -122,6 +122,14 @@ def test_guess_cost_tells_placeholders_from_secrets():
     assert [f[0] for f in secrets.find_secrets(text)] == ["guess", "assign", "hex"]
 
 
+def test_ordinary_words_are_no_secrets_but_copied_secrets_are(spark):
+    # Invented values, none of them a real credential.
+    prose = [f"it is required for everybody and optional {k}" for k in range(12)]
+    values = ["password: required", "token: optional", "secret: everybody", *["token: qzxvkwpj"] * 12]
+    found = secrets.scan_secrets(table(spark, prose + values)).where("size(found) > 0").collect()
+    assert {r["doc_id"] for r in found} == set(range(15, 27))
+
+
 def test_packed_ids_equal_the_tokenizer_s(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [*ODD, *sentences(5, 700), "it's  two \n spaces", "a\n b c <|endoftext|> d", "'s é ß 12,5 !!"]
