@@ -107,6 +107,13 @@ def test_edited_items_are_found_and_others_not(spark):
     assert found[0]["start"] == len(others[0]) + 1 and found[0]["end"] - found[0]["start"] == len(item)
 
 
+def test_short_items_are_found_as_whole_words_and_marked(spark):
+    docs = table(spark, ["Who won the cupboard: who  won the cup?", "nobody knew who won the cups", None])
+    items = spark.createDataFrame([(1, "Who won the cup"), (2, " ")], "item_id bigint, text string")
+    found = decontaminate.find_items(docs, items).collect()
+    assert [(r["doc_id"], r["item_id"], r["distance"], r["start"], r["end"], r["short"]) for r in found] == [(0, 1, 0, 22, 37, True)]
+
+
 def test_documents_left_with_one_line_of_an_item_go(spark, tmp_path):
     first, second, other = sentences(3, 12, 8)
     spark.createDataFrame([(1, f"{first}\n{second}\nyes")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
