@@ -120,19 +120,6 @@ def file_layouts(records: DataFrame, objects: DataFrame, small: bool) -> DataFra
     return _finish_layouts(objects.join(layouts, "object_key", "left"))
 
 
-def content_layouts(records: DataFrame) -> DataFrame:
-    """Layouts of every object that has content, whatever the listing says."""
-    hdr = records.where(F.col("record_no") == 1)
-    no_cr = strip_cr("text")
-    hdr = hdr.select(
-        "object_key",
-        strip_bom(no_cr).alias("header_text"),
-        no_cr.startswith(BOM).alias("has_bom"),
-        header_names("text").alias("header"),
-    )
-    return _finish_layouts(header_layouts(hdr))
-
-
 def data_records(records: DataFrame, layouts: DataFrame, small: bool) -> DataFrame:
     """Data records of the layouts' objects: record_no above 1 and non-empty
     once the trailing CR is removed, each with its file's layout."""
@@ -194,6 +181,14 @@ class Deliveries:
             self._layouts = file_layouts(self.records, self.objects, self.small)
         return self._layouts
 
+    def store_layouts(self, path: str) -> DataFrame:
+        """Write the layouts to the new folder ``path`` and use them from there,
+        so that several jobs over these files scan the headers once."""
+        layouts = self.layouts
+        layouts.write.parquet(path)
+        self._layouts = layouts.sparkSession.read.schema(layouts.schema).parquet(path)
+        return self._layouts
+
     def data(self) -> DataFrame:
         return data_records(self.records, self.layouts, self.small)
 

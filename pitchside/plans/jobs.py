@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.paths import folder_date, under_prefix
 from pitchside.operators import coerce
-from pitchside.plans import daily, reports
+from pitchside.plans import daily, raw_zone, reports
 from pitchside.schema import CANONICAL_NAMES, DEFAULT_PREFIX, TARGET_SCHEMA
 from pitchside.session import new_table_name, new_work_dir
 from pitchside.sinks.tables import create_table_at, replace_table
@@ -72,9 +72,19 @@ def compact_raw_records(
 
 
 def export_target_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Export the warehouse table as headed CSV in the interchange dialect and
-    read it back with the table's types."""
+    """Export the warehouse table as headed CSV in the interchange dialect, in
+    place of the earlier export under ``out_dir``, and read it back with the
+    table's types."""
     out_dir = out_dir or new_work_dir(spark, "export")
-    target = tables.target(spark, folder)
-    csv_sink.write_csv(target, out_dir)
-    return csv_sink.read_csv(spark, out_dir, TARGET_SCHEMA)
+    csv_sink.replace_csv(tables.target(spark, folder), out_dir)
+    return csv_sink.read_export(spark, out_dir, TARGET_SCHEMA)
+
+
+def land_raw_content(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
+    """Copy every listed file's records into the raw zone's content and keep those
+    of files gone from the source. A first run takes over the records that the
+    raw zone held before (``landed_file_lines``)."""
+    zone = zone or new_work_dir(spark, "raw-zone-content")
+    earlier = tables.landed_file_lines(spark, folder)
+    raw_zone.land_content(spark, tables.listing(spark, folder), tables.records(spark, folder), zone, earlier=earlier)
+    return raw_zone.content(spark, zone)

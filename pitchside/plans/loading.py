@@ -44,7 +44,7 @@ from pitchside.schema import (
     FAILED_LOAD_STATUS,
     TARGET_VALUE_COLUMNS,
 )
-from pitchside.sinks.tables import append_to_table, replace_table
+from pitchside.sinks.tables import append_to_table, replace_table, table_location
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def _journal(spark: SparkSession, wh: Warehouse) -> DataFrame:
         raise
 
 
-def _close_run(spark: SparkSession, wh: Warehouse, run_id: str, state: str) -> None:
+def close_run(spark: SparkSession, wh: Warehouse, run_id: str, state: str) -> None:
     row = [(run_id, None, None, None, state)]
     spark.createDataFrame(row, JOURNAL_SCHEMA).write.mode("append").parquet(wh.journal_dir)
 
@@ -104,16 +104,17 @@ def recover(spark: SparkSession, wh: Warehouse) -> None:
     for run_id, state in open_runs.collect():
         ids = journal.where((F.col("run_id") == run_id) & planned).select("load_id").distinct()
         if state == "replacing":
-            finished = spark.table(wh.target).join(ids, "load_id", "left_semi").limit(1).count() > 0
+            # The table's folder bears the name of the run that last replaced it.
+            finished = table_location(spark, wh.target).endswith(run_id)
         else:
             finished = not ids.join(spark.table(wh.history), "load_id", "left_anti").limit(1).count()
         if not finished:
             _forget(spark, wh.target, ids)
             _forget(spark, wh.history, ids)
-        _close_run(spark, wh, run_id, "done" if finished else "aborted")
+        close_run(spark, wh, run_id, "done" if finished else "aborted")
 
 
-def _plan_run(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_id: str, state: str) -> DataFrame:
+def plan_run(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_id: str, state: str) -> DataFrame:
     """Name the load ids of ``objects`` in the journal, and return them."""
     objects.select(
         F.lit(run_id).alias("run_id"), _load_id(run_id).alias("load_id"), "object_key", "etag", F.lit(state).alias("state")
@@ -178,7 +179,7 @@ def load_objects(
     Returns the run id and the staged rows."""
     run_id = run_id or uuid.uuid4().hex
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    planned = _plan_run(spark, objects, wh, run_id, "pending")
+    planned = plan_run(spark, objects, wh, run_id, "pending")
     staging_dir = f"{wh.journal_dir.rstrip('/')}-staging/{run_id}"
     staged = stage_rows(spark, content, planned, staging_dir)
     layouts = spark.read.parquet(staging_dir + "-layouts")
@@ -187,7 +188,7 @@ def load_objects(
     )
     append_to_table(accepted, wh.target)
     append_to_table(history_rows(spark, planned, staged, layouts, loaded_at), wh.history)
-    _close_run(spark, wh, run_id, "done")
+    close_run(spark, wh, run_id, "done")
     return run_id, staged
 
 
@@ -225,7 +226,7 @@ def backfill_folder_dates(
     run_id = uuid.uuid4().hex
     loaded_at = dt.datetime.now(dt.timezone.utc)
     objects = records.in_place_read_set(listing, prefix).where(in_range("object_key"))
-    planned = _plan_run(spark, objects, wh, run_id, "replacing")
+    planned = plan_run(spark, objects, wh, run_id, "replacing")
     staging_dir = f"{wh.journal_dir.rstrip('/')}-staging/{run_id}"
     staged = stage_rows(spark, content, planned, staging_dir)
     layouts = spark.read.parquet(staging_dir + "-layouts")
@@ -237,8 +238,8 @@ def backfill_folder_dates(
     added = staged.where(F.col("error").isNull()).select(
         *TARGET_VALUE_COLUMNS, "load_id", F.lit(loaded_at).cast("timestamp").alias("loaded_at")
     )
-    replace_table(spark, wh.target, kept.unionByName(added))
-    _close_run(spark, wh, run_id, "done")
+    replace_table(spark, wh.target, kept.unionByName(added), run_id)
+    close_run(spark, wh, run_id, "done")
     new_ids = staged.select("load_id").distinct().withColumn("from_backfill", F.lit(True))
     result = spark.table(wh.target).join(new_ids, "load_id", "left")
     return result.select(*TARGET_VALUE_COLUMNS, F.coalesce("from_backfill", F.lit(False)).alias("from_backfill"))
@@ -247,6 +248,7 @@ def backfill_folder_dates(
 def repair_repeated_appends(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Replace the table, atomically, by its rows minus those of superseded
     successful loads of each object. A rerun changes nothing."""
+    recover(spark, wh)
     kept = keep_latest_load_per_file(spark.table(wh.target), spark.table(wh.history))
     replace_table(spark, wh.target, kept)
     return spark.table(wh.target)

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pitchside.sinks.versions import current, publish
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 WRITE_OPTIONS = {
@@ -55,20 +57,13 @@ def _same_or_nested(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
-
-
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write headed CSV part files, in parallel, to the new folder ``path``.
 
     Nothing is ever deleted: an existing folder is an error, so each run
     writes a fresh folder and readers move to it. Writing where an input
     lives is refused outright, since it would destroy the input."""
-    for src in _input_paths(df):
+    for src in df.inputFiles():
         if _same_or_nested(src, path):
             raise ValueError(f"refusing to write {path}: it holds input {src}")
     df.write.options(**{**WRITE_OPTIONS, **options}).mode("errorifexists").csv(path)
@@ -78,3 +73,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: st
     """Read interchange-dialect CSV with a declared schema, binding columns by
     position; each file's header line is skipped."""
     return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
+
+
+def replace_csv(df: DataFrame, root: str) -> str:
+    """Make ``df`` the only content that readers of the export ``root`` see.
+
+    The files go to a new folder below ``root``, which is then published; earlier
+    exports stay on disk, unread. Returns the new folder."""
+    return publish(df.sparkSession, root, lambda path: write_csv(df, path))
+
+
+def read_export(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The export's current content; no rows before the first export."""
+    path = current(spark, root)
+    return read_csv(spark, path, schema) if path else spark.createDataFrame([], schema)

@@ -48,15 +48,16 @@ def append_to_table(df: DataFrame, table: str) -> None:
     bind_by_position(df, spark, table).write.insertInto(table)
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame) -> str:
+def replace_table(spark: SparkSession, name: str, df: DataFrame, version: str | None = None) -> str:
     """Replace the contents of table ``name`` atomically with ``df``.
 
     The new contents go to a sibling of the current location, named for
-    this write; then the table is pointed at it. Returns the new location.
+    this write (or ``version``); then the table is pointed at it. Returns the
+    new location.
     """
     current = table_location(spark, name).rstrip("/")
     parent = current.rsplit("/", 1)[0]
-    target = f"{parent}/v-{uuid.uuid4().hex}"
+    target = f"{parent}/v-{version or uuid.uuid4().hex}"
     bind_by_position(df, spark, name).write.parquet(target)
     spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{target}'")
     spark.sql(f"REFRESH TABLE {quote(name)}")

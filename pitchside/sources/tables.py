@@ -30,6 +30,10 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
+def landed_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landed_file_lines")
+
+
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_history")
 
