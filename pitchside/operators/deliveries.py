@@ -7,11 +7,14 @@ only then joined to the listing, which is one row per object.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.csv_text import is_data_text
-from pitchside.functions.paths import feed_of, folder_date, under_prefix, utc_date
+from pitchside.functions.paths import feed_of, file_basename, folder_date, is_hidden_name, under_prefix, utc_date
 from pitchside.schema import DEFAULT_PREFIX
 
 
@@ -36,6 +39,19 @@ def late_deliveries(listing: DataFrame, min_days: int = 2, prefix: str = DEFAULT
     )
 
 
+def delivery_gaps(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Per feed, the longest runs of days without a data file, between its first
+    and its last folder date. Days are made distinct before the window, which
+    then holds at most one row per day of a feed."""
+    files = dated_objects(listing, prefix).where((F.col("size_bytes") > 0) & ~is_hidden_name(file_basename("object_key")))
+    days = files.select("feed", "folder_date").distinct()
+    after = F.lead("folder_date").over(Window.partitionBy("feed").orderBy("folder_date"))
+    missing = F.datediff("after", "folder_date") - 1
+    return days.withColumn("after", after).where(missing > 0).select(
+        "feed", F.date_add("folder_date", 1).alias("first_day"), F.date_sub("after", 1).alias("last_day"), missing.alias("n_days")
+    )
+
+
 def duplicate_content_objects(listing: DataFrame) -> DataFrame:
     """Non-empty objects sharing an etag (identical content), anywhere in the
     store: the etag, how many objects, their keys in binary order, bytes."""
@@ -92,20 +108,42 @@ def largest_files(listing: DataFrame, records: DataFrame, n: int = 20, prefix: s
     )
 
 
+def _digest_sorted(batches):
+    """Length and MD5 of each object, from records that come in object and record order."""
+    key, size, digest, done = None, 0, None, []
+
+    def flush():
+        columns = zip(*done) if done else [[], [], []]
+        kinds = (pa.string(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["object_key", "content_bytes", "md5"])
+
+    for batch in batches:
+        for object_key, text in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
+            if object_key != key:
+                if digest is not None:
+                    done.append((key, size, digest.hexdigest()))
+                key, size, digest = object_key, 0, hashlib.md5(usedforsecurity=False)
+            line = text.encode() + b"\n"
+            digest.update(line)
+            size += len(line)
+        if len(done) >= 10_000:
+            yield flush()
+            done = []
+    if digest is not None:
+        done.append((key, size, digest.hexdigest()))
+    yield flush()
+
+
 def content_digests(records: DataFrame) -> DataFrame:
     """Per object: the byte length and MD5 of its content, each text in
     record order followed by a newline, as UTF-8.
 
-    The length is a partial sum. The digest needs the whole content in order,
-    which is inherent to MD5 and no larger than the object itself.
+    A digest reads its object in order, so an object is one task's work. Spark
+    sorts the records, spilling where it must, and the digest takes them one by
+    one: memory does not grow with the object.
     """
-    lines = records.select(
-        "object_key", F.struct("record_no", F.concat(F.col("text"), F.lit("\n")).alias("line")).alias("r")
-    )
-    return lines.groupBy("object_key").agg(
-        F.sum(F.octet_length(F.col("r.line"))).alias("content_bytes"),
-        F.md5(F.concat_ws("", F.transform(F.array_sort(F.collect_list("r")), lambda x: x["line"]))).alias("md5"),
-    )
+    lines = records.select("object_key", "text", "record_no").repartition("object_key").sortWithinPartitions("object_key", "record_no")
+    return lines.select("object_key", "text").mapInArrow(_digest_sorted, "object_key string, content_bytes bigint, md5 string")
 
 
 def listing_size_check(listing: DataFrame, records: DataFrame) -> DataFrame:

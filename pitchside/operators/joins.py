@@ -25,16 +25,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    return big.join(broadcast_if_small(small, max_rows), on, how)
-
-
 def restrict_to_keys(content: DataFrame, keys: DataFrame, column: str = "object_key", max_keys: int = 10_000) -> DataFrame:
     """``content`` rows whose ``column`` is among ``keys``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.paths import file_basename, is_folder_marker, under_prefix
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.schema import DEFAULT_PREFIX, UNREADABLE_STORAGE_CLASS
 
 
@@ -129,3 +130,33 @@ def landed_files_missing_from_source(listing: DataFrame, landed: DataFrame) -> D
     """Raw-zone files whose source key is no longer listed."""
     keys = listing.select(F.col("object_key").alias("source_key"))
     return landed.join(keys, "source_key", "left_anti").select("file_name", "source_key", "etag", "landed_at")
+
+
+def content_marks(lines: DataFrame, key: str) -> DataFrame:
+    """Per file, its number of records and two sums of their hashes: equal for
+    equal multisets of records, whatever their order."""
+    sums = [F.sum(F.xxhash64(F.lit(k), "text").cast("decimal(38,0)")).alias(f"mark{k}") for k in (0, 1)]
+    return lines.groupBy(F.col(key).alias("file_name")).agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def raw_zone_drift(
+    listing: DataFrame, records: DataFrame, landed: DataFrame, landed_lines: DataFrame, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Per landed file and distinct text, how many copies its source has gained
+    (``added``) or lost (``removed``) since the file landed.
+
+    First each file's records are summed up on either side. Only files that differ
+    there send their records through a shuffle, and each record counts as plus or
+    minus one, which is summed before the shuffle already."""
+    files = raw_zone_winners(listing, prefix).select("file_name", "object_key").join(landed.select("file_name").distinct(), "file_name")
+    names = broadcast_if_small(files)
+    current = records.join(names, "object_key").select("file_name", "text")
+    stored = landed_lines.join(names.select("file_name"), "file_name", "left_semi").select("file_name", "text")
+    marks = [content_marks(side, "file_name").select("file_name", F.struct("n", "mark0", "mark1").alias(name)) for side, name in ((current, "now"), (stored, "then"))]
+    changed = marks[0].join(marks[1], "file_name", "full").where(~F.col("now").eqNullSafe(F.col("then"))).select("file_name")
+    changed = broadcast_if_small(changed)
+    sides = [side.join(changed, "file_name", "left_semi").withColumn("copies", F.lit(sign)) for side, sign in ((current, 1), (stored, -1))]
+    moved = sides[0].unionByName(sides[1]).groupBy("file_name", "text").agg(F.sum("copies").alias("copies")).where("copies != 0")
+    return moved.select(
+        "file_name", "text", F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"), F.abs("copies").alias("n_copies")
+    )

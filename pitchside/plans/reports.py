@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.csv_text import is_data_text, split_fields, strip_cr
 from pitchside.functions.paths import folder_date, is_folder_marker, under_prefix
-from pitchside.operators import clubs, coerce, deliveries, landing, loads, models, quality, records, target
+from pitchside.operators import clubs, coerce, deliveries, landing, loads, models, quality, records, similar_files, target
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.parallelism import spread_records
 from pitchside.schema import CANONICAL_NAMES, DEFAULT_PREFIX, UNREADABLE_STORAGE_CLASS
 from pitchside.sources import tables
@@ -36,6 +37,24 @@ def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.late_deliveries(tables.listing(spark, folder))
 
 
+def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_gaps(tables.listing(spark, folder))
+
+
+def raw_zone_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.raw_zone_drift(
+        tables.listing(spark, folder), tables.records(spark, folder), tables.landed_files(spark, folder), tables.landed_file_lines(spark, folder)
+    )
+
+
+def near_duplicate_files(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Pairs of files, read in place, that share nine tenths of their records or
+    more: corrected resends, which a load of every key would count twice."""
+    files = broadcast_if_small(records.in_place_read_set(tables.listing(spark, folder), prefix).select("object_key"))
+    data = tables.records(spark, folder).where((F.col("record_no") > 1) & is_data_text("text")).join(files, "object_key", "left_semi")
+    return similar_files.similar_sets(data.select(F.col("object_key").alias("key"), strip_cr("text").alias("member")))
+
+
 def duplicate_content_objects(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.duplicate_content_objects(tables.listing(spark, folder))
 
