@@ -87,7 +87,7 @@ def close_run(spark: SparkSession, wh: Warehouse, run_id: str, state: str) -> No
     spark.createDataFrame(row, JOURNAL_SCHEMA).write.mode("append").parquet(wh.journal_dir)
 
 
-def _forget(spark: SparkSession, table: str, ids: DataFrame) -> None:
+def forget_loads(spark: SparkSession, table: str, ids: DataFrame) -> None:
     """Remove the rows of loads ``ids`` from ``table``, atomically."""
     held = spark.table(table)
     if held.join(ids, "load_id", "left_semi").limit(1).count():
@@ -109,8 +109,8 @@ def recover(spark: SparkSession, wh: Warehouse) -> None:
         else:
             finished = not ids.join(spark.table(wh.history), "load_id", "left_anti").limit(1).count()
         if not finished:
-            _forget(spark, wh.target, ids)
-            _forget(spark, wh.history, ids)
+            forget_loads(spark, wh.target, ids)
+            forget_loads(spark, wh.history, ids)
         close_run(spark, wh, run_id, "done" if finished else "aborted")
 
 
