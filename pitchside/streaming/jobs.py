@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from pitchside.schema import (
     TARGET_VALUE_COLUMNS,
     TARGET_VALUE_SCHEMA,
 )
-from pitchside.sinks.tables import create_table_at, replace_table
+from pitchside.streaming.changes import ChangeLog
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -150,30 +150,12 @@ def _loaded_schema():
     )
 
 
-def _keyed_table(spark: SparkSession, name: str, location: str, schema) -> str:
-    """The stream's result table, created empty on first use."""
-    if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], schema).write.parquet(location)
-        create_table_at(spark, name, location)
-    return name
-
-
-def _upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates``; one
-    atomic table replacement per micro-batch, so a replayed batch gives the
-    same table. Keys match null-safely."""
-    current = spark.table(table)
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    stay = current.join(updates.select(*keys), cond, "left_anti")
-    replace_table(spark, table, stay.unionByName(updates.select(*current.columns)))
-
-
 def stream_delivery_counts(
     spark: SparkSession, arrivals_dir: str, paths: StreamPaths, table: str, max_files_per_trigger: int | None = None,
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Running objects and bytes per feed and folder date, as checkpointed
-    aggregation state, upserted into ``table``. No arrival is dropped."""
+    aggregation state, whose changes make up ``table``. No arrival is dropped."""
     stream = arrivals(spark, arrivals_dir, max_files_per_trigger)
     dated = stream.select(
         feed_of("object_key", prefix).alias("feed"), folder_date("object_key", prefix).alias("folder_date"), "size_bytes"
@@ -181,10 +163,8 @@ def stream_delivery_counts(
     counts = dated.groupBy("feed", "folder_date").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").alias("n_bytes")
     )
-    _keyed_table(spark, table, paths.sink + "/v-initial", COUNTS_SCHEMA)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: _upsert(spark, table, df, ["feed", "folder_date"])
-    )
+    log = ChangeLog(paths.sink, table, ("feed", "folder_date"), COUNTS_SCHEMA).start(spark)
+    writer = counts.writeStream.outputMode("update").foreachBatch(log.write)
     _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=False))
     return spark.table(table)
 
@@ -196,7 +176,7 @@ def stream_late_files_watermark(
     """Daily counts per feed and folder date, without deliveries written more
     than ``lateness`` after their folder date. Each delivery is judged by its own
     dates: what else a micro-batch holds, or a misdated folder, changes nothing.
-    State is one row per feed and day. Results are upserted into ``table``."""
+    State is one row per feed and day; its changes make up ``table``."""
     dated = arrivals(spark, arrivals_dir, max_files_per_trigger).select(
         feed_of("object_key", prefix).alias("feed"),
         folder_date("object_key", prefix).alias("folder_date"),
@@ -207,10 +187,8 @@ def stream_late_files_watermark(
         .groupBy("feed", "folder_date")
         .agg(F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").alias("n_bytes"))
     )
-    _keyed_table(spark, table, paths.sink + "/v-initial", COUNTS_SCHEMA)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: _upsert(spark, table, df, ["feed", "folder_date"])
-    )
+    log = ChangeLog(paths.sink, table, ("feed", "folder_date"), COUNTS_SCHEMA).start(spark)
+    writer = counts.writeStream.outputMode("update").foreachBatch(log.write)
     _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=False))
     return spark.table(table)
 
@@ -280,8 +258,8 @@ def stream_hourly_rejects(
     paths: StreamPaths, table: str, max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Objects, unmapped objects, accepted and rejected rows per hour of
-    arrival, as a checkpointed windowed aggregation upserted into a
-    monitoring table. Arrivals follow event time, so the watermark drops
+    arrival, as a checkpointed windowed aggregation whose changes make up
+    ``table``. Arrivals follow event time, so the watermark drops
     nothing while letting Spark close old hours."""
     typed = typed_arrivals(spark, arrivals_dir, content, paths, max_files_per_trigger, prefix)
     header = F.col("is_object")
@@ -301,8 +279,8 @@ def stream_hourly_rejects(
         [T.StructField("window_start", T.TimestampType())]
         + [T.StructField(c, T.LongType()) for c in ("n_objects", "unmapped_objects", "rows_accepted", "rows_rejected")]
     )
-    _keyed_table(spark, table, paths.sink + "/v-initial", schema)
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(spark, table, df, ["window_start"]))
+    log = ChangeLog(paths.sink, table, ("window_start",), schema).start(spark)
+    writer = agg.writeStream.outputMode("update").foreachBatch(log.write)
     _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=False))
     return spark.table(table)
 
@@ -313,7 +291,7 @@ def stream_dedupe_rows(
 ) -> DataFrame:
     """Each distinct typed row once, with the key and record of its first
     arrival. The first arrival per nine values is aggregation state in the
-    checkpoint, kept without a time limit; results are upserted by value."""
+    checkpoint, kept without a time limit; a micro-batch writes only what it changes."""
     accepted = _accepted(typed_arrivals(spark, arrivals_dir, content, paths, max_files_per_trigger, prefix))
     first = accepted.groupBy(*TARGET_VALUE_COLUMNS).agg(
         F.min(F.struct("last_modified", "object_key", "record_no")).alias("f")
@@ -321,10 +299,8 @@ def stream_dedupe_rows(
     schema = T.StructType(
         [T.StructField("object_key", T.StringType()), T.StructField("record_no", T.LongType())] + list(TARGET_VALUE_SCHEMA.fields)
     )
-    _keyed_table(spark, table, paths.sink + "/v-initial", schema)
-    writer = first.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: _upsert(spark, table, df, list(TARGET_VALUE_COLUMNS))
-    )
+    log = ChangeLog(paths.sink, table, TARGET_VALUE_COLUMNS, schema).start(spark)
+    writer = first.writeStream.outputMode("update").foreachBatch(log.write)
     _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=True))
     return spark.table(table)
 
@@ -335,8 +311,7 @@ def stream_latest_per_club(
 ) -> DataFrame:
     """A per-club current row kept up to date from the stream: the last
     accepted row per registered id (by write time, key and record) is
-    aggregation state; each micro-batch merges its changed ids into the
-    current table."""
+    aggregation state; each micro-batch writes only the ids that it changes."""
     typed = typed_arrivals(spark, arrivals_dir, content, paths, max_files_per_trigger, prefix)
     accepted = _accepted(typed).where(F.col("id").isNotNull() & (F.col("id") != 0))
     values = list(TARGET_VALUE_COLUMNS[1:])
@@ -344,7 +319,50 @@ def stream_latest_per_club(
         F.max(F.struct("last_modified", "object_key", "record_no", *values)).alias("b")
     ).select("id", *[F.col(f"b.{c}").alias(c) for c in values], F.col("b.object_key").alias("object_key"))
     schema = T.StructType(list(TARGET_VALUE_SCHEMA.fields) + [T.StructField("object_key", T.StringType())])
-    _keyed_table(spark, table, paths.sink + "/v-initial", schema)
-    writer = last.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(spark, table, df, ["id"]))
+    log = ChangeLog(paths.sink, table, ("id",), schema).start(spark)
+    writer = last.writeStream.outputMode("update").foreachBatch(log.write)
     _drain(writer, paths.checkpoint, spark, _state_partitions(spark, large=True))
     return spark.table(table)
+
+
+CLUB_CHANGES_SCHEMA = T.StructType(
+    [TARGET_VALUE_SCHEMA["id"], T.StructField("change_no", T.LongType()), T.StructField("object_key", T.StringType()), T.StructField("record_no", T.LongType())]
+    + list(TARGET_VALUE_SCHEMA.fields[1:])
+)
+
+
+def club_changes(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows (accepted ones, with ``last_modified``) that differ from the row just
+    before them of the same club, numbered on from its ``earlier`` change."""
+    values, place = list(TARGET_VALUE_COLUMNS), ["last_modified", "object_key", "record_no"]
+    seen = earlier.join(rows.select("id").distinct(), "id", "left_semi")
+    both = rows.select(*values, *place, F.lit(True).alias("new"), F.lit(0).cast("long").alias("change_no")).unionByName(
+        seen.select(*values, "object_key", "record_no", "change_no", F.lit(None).cast("timestamp").alias("last_modified"), F.lit(False).alias("new"))
+    )
+    in_order = Window.partitionBy("id").orderBy("new", *place)
+    before = F.lag(F.struct(*values)).over(in_order)
+    compared = both.withColumn("changed", F.col("new") & ~F.struct(*values).eqNullSafe(before))
+    number = F.sum(F.col("change_no") + F.col("changed").cast("long")).over(in_order)
+    return compared.withColumn("change_no", number).where("changed").select(CLUB_CHANGES_SCHEMA.names)
+
+
+def stream_club_changes(
+    spark: SparkSession, arrivals_dir: str, content: DataFrame, paths: StreamPaths, table: str,
+    max_files_per_trigger: int | None = None, prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """Every change of a registered club's statistics, in order of the objects' write
+    times, which is how they must arrive. ``table`` shows the current row of each
+    club. A micro-batch reads the current rows of its own clubs as of the batch
+    before, so a replay finds the same changes."""
+    log = ChangeLog(paths.sink, table, ("id",), CLUB_CHANGES_SCHEMA, order="change_no").start(spark)
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        rows = _typed_batch(content, batch).where("error is null and id is not null and id != 0").persist()
+        log.write(club_changes(rows, log.current(spark, before=batch_id)), batch_id)
+        rows.unpersist()
+        batch.unpersist()
+
+    stream = readable_arrivals(arrivals(spark, arrivals_dir, max_files_per_trigger), prefix)
+    _drain(stream.writeStream.foreachBatch(write_changes), paths.checkpoint)
+    return log.history(spark)

@@ -164,3 +164,50 @@ def test_late_deliveries_are_dropped_whatever_the_batch(spark, folder, files_per
     for r in got.collect():
         total[r["folder_date"]] += r["n_objects"]
     assert total == expected
+
+
+def plain_changes(ordered_accepted) -> list:
+    from tests.compare import norm
+
+    last, out = {}, []
+    for r in ordered_accepted:
+        if r.id is None or r.id == 0:
+            continue
+        values = [getattr(r, c) for c in B.TARGET]
+        number, before = last.get(r.id, (0, None))
+        if norm(values) != before:
+            last[r.id] = number + 1, norm(values)
+            out.append([r.id, number + 1, r.object_key, r.record_no, *values[1:]])
+    return out
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_stream_club_changes(spark, folder, ordered_accepted, monkeypatch, stopped):
+    """Also when a batch was written but not committed, and with folds in between."""
+    paths, table = jobs.StreamPaths(new_work_dir(spark, "test-stream-changes")), new_table_name("test_changes")
+    log = jobs.ChangeLog(paths.sink, table, ("id",), jobs.CLUB_CHANGES_SCHEMA, order="change_no")
+    content, write = tables.records(spark, folder), jobs.ChangeLog.write
+
+    def run(watched):
+        def stop_after_writing(self, changes, batch_id):
+            write(self, changes, batch_id)
+            if batch_id == 2:
+                raise InterruptedError
+
+        if stopped and not spark.catalog.tableExists(table):
+            with monkeypatch.context() as patch:
+                patch.setattr(jobs.ChangeLog, "write", stop_after_writing)
+                with pytest.raises(Exception, match="InterruptedError"):
+                    jobs.stream_club_changes(spark, watched, content, paths, table, 1)
+            log.fold(spark)
+        found = rows(jobs.stream_club_changes(spark, watched, content, paths, table, 1).collect())
+        shown = rows(spark.table(table).collect())
+        log.fold(spark)
+        assert rows(spark.table(table).collect()) == shown == rows(log.current(spark).collect())
+        return found
+
+    _, final = two_deliveries(spark, folder, run)
+    expected = plain_changes(ordered_accepted)
+    assert final == rows(expected), diff(final, rows(expected))
+    newest = {r[0]: r for r in expected}
+    assert rows(spark.table(table).collect()) == rows(newest.values())
