@@ -14,14 +14,13 @@ then joined with all others that they meet.
 from __future__ import annotations
 
 from functools import reduce
-from math import log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.batches import discard, once, stored
 
-SLOTS = 1 << 16
+SLOTS = 1 << 20
 SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
 TURNS = 2  # the words are compared in so many turns; each turn's shuffle files go before the next
 
@@ -39,27 +38,32 @@ def _words(line: Column) -> Column:
 
 def _rarity(docs: DataFrame) -> Column:
     """Level of each word slot, 0 to 127 by the logarithm of its count in all
-    texts, as the top byte of a number: one fixed-size array, however large the
-    vocabulary."""
+    texts: one byte a slot, however large the vocabulary."""
     words = docs.select(F.explode(_words(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")))).alias("w"))
-    counts = words.groupBy(F.xxhash64("w").bitwiseAND(SLOTS - 1).alias("slot")).count()
-    level = dict.fromkeys(range(SLOTS), 0) | {s: min(127, int(4 * log2(n))) << 56 for s, n in counts.collect()}
-    return F.split(F.lit(",".join(map(str, level.values()))), ",").cast("array<bigint>")
+    counts = words.groupBy(F.xxhash64("w").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).count()
+    level = F.least(F.lit(127), F.floor(4 * F.log2("count"))).cast("int")
+    found = counts.groupBy(level.alias("level")).agg(F.collect_list("slot").alias("slots"))
+    levels = bytearray(SLOTS)
+    for row in found.toLocalIterator():
+        for slot in row["slots"]:
+            levels[slot] = row["level"]
+    return F.lit(bytes(levels))
 
 
 def _codes(line: str, rarity: Column) -> Column:
     """The line's distinct words as numbers, rarest first."""
     def code(h: Column) -> Column:
-        return F.get(rarity, h.bitwiseAND(SLOTS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8))
+        level = F.ascii(F.substring(rarity, (h.bitwiseAND(SLOTS - 1) + 1).cast("int"), F.lit(1)).cast("string"))
+        return F.call_function("shiftleft", level.cast("bigint"), F.lit(56)).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     hashes = F.array_distinct(F.transform(_words(F.col(line)), lambda w: F.xxhash64(w)))
     return F.sort_array(F.transform(hashes, code))
 
 
-def _marks(codes: str) -> Column:
+def _marks(codes: str, from_bit: int = 0) -> Column:
     """64 bits, each telling whether an odd number of the words fall on it. Two
     lines differ in at least as many words as their marks do in bits."""
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(63).cast("int"))
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(c, from_bit).bitwiseAND(63).cast("int"))
     return F.aggregate(codes, F.lit(0).cast("bigint"), lambda marks, c: marks.bitwiseXOR(bit(c)))
 
 
@@ -80,65 +84,70 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     lines = once(_lines(docs).where("doc is not null"), codes=_codes("s", rarity)).where(F.size("codes") >= max(least_words, 1))
     lines = stored(
         lines.select("doc", "line", F.xxhash64("s").alias("h"), F.xxhash64("codes").alias("set"), F.xxhash64(F.lit(1), "codes").alias("set2"),
-                     F.size("codes").alias("n"), _marks("codes").alias("marks"), F.slice("codes", 1, keep.cast("int")).alias("prefix")), "lines")
+                     F.size("codes").alias("n"), _marks("codes").alias("marks"), _marks("codes", 6).alias("marks2"),
+                     F.slice("codes", 1, keep.cast("int")).alias("prefix")), "lines")
     key = ["set", "set2"]
-    sets = stored(lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "n", "marks", "prefix")).alias("f"), F.count("*").alias("copies")), "lines")
-    copied = sets.where("copies > 1").select(*key, F.struct("f.doc", "f.line").alias("first"))
+    # Equal sets count once, and get numbers in the order of their first lines.
+    sets = lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "n", "marks", "marks2", "prefix")).alias("f"), F.count("*").alias("copies"))
+    sets = sets.select("f.*", *key, "copies").repartitionByRange("doc", "line").sortWithinPartitions("doc", "line")
+    sets = stored(sets.withColumn("id", F.monotonically_increasing_id()), "lines")
+    copied = sets.where("copies > 1").select(*key, F.struct("doc", "line").alias("first"))
     equal = stored(lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h"), "lines")
     discard(lines)
     # One word more or less takes a very short line below the similarity: only equal sets reach it.
-    longer = sets.where(F.col("f.n") >= F.lit(similarity) * (F.col("f.n") + 1) - 1e-9)
+    longer = sets.where(F.col("n") >= F.lit(similarity) * (F.col("n") + 1) - 1e-9)
 
-    def posted(some: DataFrame) -> DataFrame:
-        return some.select("f.doc", "f.line", "f.n", "f.marks", F.posexplode("f.prefix").alias("k", "code"))
+    def posted(some: DataFrame, *more: str) -> DataFrame:
+        return some.select("id", "n", "marks", *more, F.posexplode("prefix").alias("k", "code"))
 
-    def possible(other: str) -> Column:
-        """Whether lengths, places of the shared word and marks allow the similarity."""
-        n, k, marks = (F.col(f"{other}{c}") for c in ("n", "k", "marks"))
-        words = F.col("n") + n
-        shared = F.least(F.col("n") - F.col("k"), n - k)
-        differ = F.bit_count(F.col("marks").bitwiseXOR(marks))
-        return (shared >= F.lit(similarity / (1 + similarity)) * words - 1e-9) & (differ <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9)
+    def few_differ(mine: Column, its: Column, words: Column) -> Column:
+        return F.bit_count(mine.bitwiseXOR(its)) <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9
 
-    # Within a share of a word's lines, each line first meets the earliest one.
-    shares = _share("code")
-    share = F.when(shares > 1, F.pmod(F.xxhash64("doc", "line"), shares)).otherwise(0)
-    in_share = Window.partitionBy("code", "share").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    leader = F.first(F.struct("doc", "line", "n", "k", "marks")).over(in_share)
-    met = posted(longer).withColumn("share", share).withColumn("leader", leader)
-    met = met.where((F.struct("leader.doc", "leader.line") != F.struct("doc", "line")) & possible("leader."))
+    def possible(one: str, other: str) -> Column:
+        """Whether lengths, places of the shared word and marks allow the similarity."""
+        (n, k, marks), (n2, k2, marks2) = ([F.col(f"{side}{c}") for c in ("n", "k", "marks")] for side in (one, other))
+        return (F.least(n - k, n2 - k2) >= F.lit(similarity / (1 + similarity)) * (n + n2) - 1e-9) & few_differ(marks, marks2, n + n2)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Lines of ``pairs`` (doc, line, doc2, line2) that are similar enough."""
-        pairs = stored(pairs.distinct(), "lines")
-        ends = pairs.select("doc", "line").union(pairs.select("doc2", "line2")).groupBy("doc").agg(F.collect_set("line").alias("ends"))
+        """(id, doc, line, h) of lines similar enough to an earlier one; ``pairs`` has (id, id2)."""
+        pairs = pairs.distinct()
+        for k in ("", "2"):
+            place = sets.select(F.col("id").alias(f"id{k}"), F.struct("doc", "line", "n", "marks2").alias(f"at{k}"))
+            pairs = pairs.join(place, f"id{k}")
+        pairs = stored(pairs.where(few_differ(F.col("at.marks2"), F.col("at2.marks2"), F.col("at.n") + F.col("at2.n"))), "lines")
+        ends = pairs.select("at.doc", "at.line").union(pairs.select("at2.doc", "at2.line")).groupBy("doc").agg(F.collect_set("line").alias("ends"))
         some = docs.select(F.col("doc_id").alias("doc"), "text").join(ends, "doc")
         some = once(some, parts=F.split("text", "\n")).select("doc", "parts", F.explode("ends").alias("line"))
         some = some.select("doc", "line", F.get("parts", "line").alias("s")).where("s is not null")
         words = stored(once(some, codes=_codes("s", rarity)).select("doc", "line", F.xxhash64("s").alias("h"), "codes"), "lines")
+        pairs = pairs.select("id", "at.doc", "at.line", F.col("at2.doc").alias("doc2"), F.col("at2.line").alias("line2"))
         other = words.select(F.col("doc").alias("doc2"), F.col("line").alias("line2"), F.col("codes").alias("codes2"))
         both = once(pairs.join(words, ["doc", "line"]).join(other, ["doc2", "line2"]), shared=F.size(F.array_intersect("codes", "codes2")))
         alike = F.col("shared") >= F.lit(similarity) * (F.size("codes") + F.size("codes2") - F.col("shared")) - 1e-9
-        found = stored(both.where(alike).select("doc", "line", "h").distinct(), "lines")
-        discard(pairs, words)
+        found = stored(both.where(alike).select("id", "doc", "line", "h").distinct(), "lines")
+        discard(words)
         return found
 
-    similar = verified(met.select("doc", "line", F.col("leader.doc").alias("doc2"), F.col("leader.line").alias("line2")))
-
-    # Lines still unmatched then meet all earlier ones.
-    found = similar.select(F.struct("doc", "line").alias("found"))
-    unmatched = longer.join(found, F.struct("f.doc", "f.line") == F.col("found"), "left_anti")
-    others = posted(longer).select("code", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "n", "k", "marks")))
-    earlier = (F.col("other_doc") < F.col("doc")) | (F.col("other_doc") == F.col("doc")) & (F.col("other_line") < F.col("line"))
+    # Within a share of a word's lines, each line first meets the earliest one.
+    shares = _share("code")
+    share = F.when(shares > 1, F.pmod(F.xxhash64("id"), shares)).otherwise(0)
+    in_share = Window.partitionBy("code", "share").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = posted(longer).withColumn("share", share).withColumn("leader", F.first(F.struct("id", "n", "k", "marks")).over(in_share))
+    met = met.where((F.col("leader.id") != F.col("id")) & possible("", "leader."))
+    similar = verified(met.select("id", F.col("leader.id").alias("id2")))
+
+    # Lines still unmatched then meet all earlier ones. Both sides are one shuffle.
+    open_ones = longer.join(similar.select("id", F.lit(False).alias("open")).distinct(), "id", "left").withColumn("open", F.coalesce("open", F.lit(True)))
     turns = []
     for turn in range(TURNS):
-        now = F.pmod("code", F.lit(TURNS)) == turn
-        later = posted(unmatched).where(now).join(others.where(now), "code").where(earlier & possible("other_"))
-        later = later.select("doc", "line", F.col("other_doc").alias("doc2"), F.col("other_line").alias("line2"))
-        turns.append(stored(later.distinct(), "lines"))
+        words = posted(open_ones, "open").where(F.pmod("code", F.lit(TURNS)) == turn)
+        later, earlier = words.alias("a"), words.alias("b")
+        wanted = F.when(F.col("a.open"), F.col("b.id")).otherwise(F.col("a.id")) < F.col("a.id")
+        pairs = later.join(earlier, F.col("a.code") == F.col("b.code")).where(wanted & possible("a.", "b."))
+        turns.append(stored(pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("id2")).distinct(), "lines"))
     late = verified(reduce(DataFrame.union, turns))
     discard(sets, *turns)
-    return equal.union(similar).union(late).distinct()
+    return equal.union(similar.drop("id")).union(late.drop("id")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -146,21 +155,23 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: i
     ``removed_lines``. Null texts and rows with a null doc_id stay as they are;
     a document may end up empty. Rows that share a doc_id count as one document."""
     gone = repeated_lines(docs.select("doc_id", "text"), similarity, least_words)
-    gone = stored(gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("line", "h")).alias("_gone")), "lines")
-    joined = once(docs.join(gone, F.col("doc_id") == F.col("_doc"), "left"), _parts=F.when(F.col("_gone").isNotNull(), F.split("text", "\n")))
-    here = F.filter("_gone", lambda g: F.xxhash64(F.get("_parts", g["line"])) == g["h"])
-    cuts = F.concat(F.sort_array(F.array_distinct(F.transform(here, lambda g: g["line"]))), F.array(F.size("_parts")))
-    joined = once(joined, _cuts=cuts)
+    gone = stored(gone.groupBy("doc").agg(F.collect_set(F.struct("line", "h")).alias("gone")), "lines")
+    own = {c: f"c{k}" for k, c in enumerate(docs.columns)}  # names that clash with none below
+    joined = docs.toDF(*own.values()).join(gone, F.col(own["doc_id"]) == F.col("doc"), "left")
+    joined = once(joined, parts=F.when(F.col("gone").isNotNull(), F.split(own["text"], "\n")))
+    here = F.filter("gone", lambda g: F.xxhash64(F.get("parts", g["line"])) == g["h"])
+    cuts = F.concat(F.sort_array(F.array_distinct(F.transform(here, lambda g: g["line"]))), F.array(F.size("parts")))
+    joined = once(joined, cuts=cuts)
 
     def between(cut: Column, k: Column) -> Column:
         """The lines after the last removed one and before this one."""
-        after = F.when(k == 0, F.lit(0)).otherwise(F.get("_cuts", k - 1) + 1)
-        return F.slice("_parts", after + 1, cut - after)
+        after = F.when(k == 0, F.lit(0)).otherwise(F.get("cuts", k - 1) + 1)
+        return F.slice("parts", after + 1, cut - after)
 
-    kept = F.array_join(F.flatten(F.transform("_cuts", between)), "\n")
-    joined = once(joined, _text=F.when(F.col("_parts").isNull(), F.col("text")).otherwise(kept))
-    others = [F.col(f"`{c}`") if c != "text" else F.col("_text").alias("text") for c in docs.columns if c != "removed_lines"]
-    return joined.select(*others, F.coalesce(F.size("_cuts") - 1, F.lit(0)).alias("removed_lines"))
+    kept = F.array_join(F.flatten(F.transform("cuts", between)), "\n")
+    joined = once(joined, kept=F.when(F.col("parts").isNull(), F.col(own["text"])).otherwise(kept))
+    others = [F.col("kept" if c == "text" else k).alias(c) for c, k in own.items() if c != "removed_lines"]
+    return joined.select(*others, F.coalesce(F.size("cuts") - 1, F.lit(0)).alias("removed_lines"))
 
 
 def deduplicated_documents(spark, folder: str) -> DataFrame:

@@ -175,6 +175,15 @@ def test_removed_lines_are_those_of_all_pairs(spark):
     assert [r["text"] for r in got] == expected
 
 
+def test_lines_go_whatever_the_other_columns_are_called(spark):
+    names = ["doc_id", "text", "doc", "gone", "parts", "cuts", "row", "removed_lines"]
+    docs = spark.createDataFrame([(k, "one line here\nand more", *"abcdef") for k in range(2)], names)
+    got = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.asDict() for r in got] == [
+        dict(zip(names, (k, text, *"abcde", n))) for k, text, n in ((0, "one line here\nand more", 0), (1, "", 2))
+    ]
+
+
 def test_short_repeats_go_and_whole_copies_leave_nothing(spark):
     text = "Summary\n\nwe met on monday and agreed on the plan\nTo do:\n\nbuy new nets"
     docs = table(spark, [text, text, "Summary\nnew nets\nTo do: now", None, "\n"])
