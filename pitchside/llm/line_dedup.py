@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.batches import discard, once, stored
 
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
 TURNS = 2  # the words are compared in so many turns; each turn's shuffle files go before the next
 
