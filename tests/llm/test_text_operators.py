@@ -148,6 +148,16 @@ def test_packed_ids_equal_the_tokenizer_s(spark):
         assert all(r["length"] in {1 << b for b in range(11)} and 4 * r["length"] == len(r["ids"]) for r in own)
 
 
+def test_batches_hold_sequences_of_one_length(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    batches = {}
+    for r in packing.pack(table(spark, sentences(60, 300)), path, longest=64, batch_size=7).collect():
+        batches.setdefault(r["batch_id"], []).append(r["length"])
+    assert all(len(set(b)) == 1 and len(b) <= 7 for b in batches.values())
+    assert sum(len(b) == 7 for b in batches.values()) > len(batches) / 2
+    assert packing.pack(table(spark, []), path).count() == 0
+
+
 def test_misspelt_notices_are_found(spark):
     docs = table(spark, ["x y Licensed under the Apache Licence, version 2.0. z", "MIT license or mit-license", "no license at all"])
     first, second, third = licenses.scan_licenses(docs).orderBy("doc_id").collect()
