@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.batches import discard, once, stored
 
-SLOTS = 1 << 18
+SLOTS = 1 << 17
 SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
 TURNS = 2  # the words are compared in so many turns; each turn's shuffle files go before the next
 
@@ -98,41 +98,40 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     longer = sets.where(F.col("n") >= F.lit(similarity) * (F.col("n") + 1) - 1e-9)
 
     def posted(some: DataFrame, *more: str) -> DataFrame:
-        return some.select("id", "n", "marks", *more, F.posexplode("prefix").alias("k", "code"))
+        return some.select("id", "n", "marks", "marks2", *more, F.posexplode("prefix").alias("k", "code"))
 
     def few_differ(mine: Column, its: Column, words: Column) -> Column:
         return F.bit_count(mine.bitwiseXOR(its)) <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9
 
     def possible(one: str, other: str) -> Column:
         """Whether lengths, places of the shared word and marks allow the similarity."""
-        (n, k, marks), (n2, k2, marks2) = ([F.col(f"{side}{c}") for c in ("n", "k", "marks")] for side in (one, other))
-        return (F.least(n - k, n2 - k2) >= F.lit(similarity / (1 + similarity)) * (n + n2) - 1e-9) & few_differ(marks, marks2, n + n2)
+        (n, k, *marks), (n2, k2, *marks2) = ([F.col(f"{side}{c}") for c in ("n", "k", "marks", "marks2")] for side in (one, other))
+        near = F.least(n - k, n2 - k2) >= F.lit(similarity / (1 + similarity)) * (n + n2) - 1e-9
+        return near & few_differ(marks[0], marks2[0], n + n2) & few_differ(marks[1], marks2[1], n + n2)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """(id, doc, line, h) of lines similar enough to an earlier one; ``pairs`` has (id, id2)."""
         pairs = pairs.distinct()
         for k in ("", "2"):
-            place = sets.select(F.col("id").alias(f"id{k}"), F.struct("doc", "line", "n", "marks2").alias(f"at{k}"))
-            pairs = pairs.join(place, f"id{k}")
-        pairs = stored(pairs.where(few_differ(F.col("at.marks2"), F.col("at2.marks2"), F.col("at.n") + F.col("at2.n"))), "lines")
-        ends = pairs.select("at.doc", "at.line").union(pairs.select("at2.doc", "at2.line")).groupBy("doc").agg(F.collect_set("line").alias("ends"))
+            pairs = pairs.join(sets.select(F.col("id").alias(f"id{k}"), F.col("doc").alias(f"doc{k}"), F.col("line").alias(f"line{k}")), f"id{k}")
+        pairs = stored(pairs, "lines")
+        ends = pairs.select("doc", "line").union(pairs.select("doc2", "line2")).groupBy("doc").agg(F.collect_set("line").alias("ends"))
         some = docs.select(F.col("doc_id").alias("doc"), "text").join(ends, "doc")
         some = once(some, parts=F.split("text", "\n")).select("doc", "parts", F.explode("ends").alias("line"))
         some = some.select("doc", "line", F.get("parts", "line").alias("s")).where("s is not null")
         words = stored(once(some, codes=_codes("s", rarity)).select("doc", "line", F.xxhash64("s").alias("h"), "codes"), "lines")
-        pairs = pairs.select("id", "at.doc", "at.line", F.col("at2.doc").alias("doc2"), F.col("at2.line").alias("line2"))
         other = words.select(F.col("doc").alias("doc2"), F.col("line").alias("line2"), F.col("codes").alias("codes2"))
         both = once(pairs.join(words, ["doc", "line"]).join(other, ["doc2", "line2"]), shared=F.size(F.array_intersect("codes", "codes2")))
         alike = F.col("shared") >= F.lit(similarity) * (F.size("codes") + F.size("codes2") - F.col("shared")) - 1e-9
         found = stored(both.where(alike).select("id", "doc", "line", "h").distinct(), "lines")
-        discard(words)
+        discard(pairs, words)
         return found
 
     # Within a share of a word's lines, each line first meets the earliest one.
     shares = _share("code")
     share = F.when(shares > 1, F.pmod(F.xxhash64("id"), shares)).otherwise(0)
     in_share = Window.partitionBy("code", "share").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = posted(longer).withColumn("share", share).withColumn("leader", F.first(F.struct("id", "n", "k", "marks")).over(in_share))
+    met = posted(longer).withColumn("share", share).withColumn("leader", F.first(F.struct("id", "n", "k", "marks", "marks2")).over(in_share))
     met = met.where((F.col("leader.id") != F.col("id")) & possible("", "leader."))
     similar = verified(met.select("id", F.col("leader.id").alias("id2")))
 
