@@ -87,7 +87,7 @@ class WarcReader(DataSourceReader):
                 held = 0
             groups[-1].paths.append(f.path)
             held += f.size
-        return groups
+        return groups or [FileGroup([])]  # Spark wants a partition even where there is nothing to read
 
     def read(self, partition):
         system, _ = fs.FileSystem.from_uri(self.uri)

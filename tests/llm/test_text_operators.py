@@ -58,6 +58,12 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [r["record_id"] for r in only.collect()] == ["1"]
 
 
+def test_archives_of_no_pages_are_read(spark, tmp_path):
+    path = f"file://{tmp_path}/archives"
+    warc.write_pages(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
+    assert warc.read_archives(spark, path).count() == 0
+
+
 def test_anchors_miss_no_link_within_four_bits(spark):
     rng = np.random.default_rng(3)
     prints = rng.integers(-(2**63), 2**63, 300)
