@@ -1,66 +1,91 @@
-"""Quality rules for documents, and perplexity under a character n-gram model.
-
-The model has modified Kneser-Ney smoothing. Its trigrams are counted over the
-words of all documents, with characters folded into 64 classes, so that there are
-at most 64**3 however large the corpus. They are kept as a sorted array of keys
-with their log-probabilities. One model serves all languages, since clean documents
-quote other ones; each language has its own band of perplexity, and a document
-outside it is rejected.
+"""Quality rules for documents, and perplexity under character trigram models.
+
+Each language has its own model with modified Kneser-Ney smoothing. Spark counts
+the trigrams of every whole text, so the models grow with the corpus. Characters
+are kept as they are: three code points of 21 bits make a trigram's key. The
+commonest trigrams go to every task as sorted arrays of keys with their
+log-probabilities; texts' other trigrams are joined to the stored model.
+
+A document is rejected if its perplexity lies outside its language's band: above
+it are texts put together unlike the rest, below it those that repeat themselves.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.batches import map_texts, stored
 
 BLANK = " \t\n\v\f\r"
 WORD = re.compile(f"[^{BLANK}]+")
-# 0 is a word's edge; letters have their own classes, by case, and others share the rest.
-CLASSES = np.array([ord(c) - 96 if "a" <= c <= "z" else ord(c) - 38 if "A" <= c <= "Z" else 53 if c.isdigit() else 54 + k % 6 for k, c in enumerate(map(chr, range(128)))])
-
-
-def keys_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram keys of all words, each with two edges before and one after, and the word of each."""
-    text = "\0\0" + "\0\0\0".join(words) + "\0"
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    codes = np.where(points < 128, CLASSES[np.minimum(points, 127)], 60 + points % 4)
-    codes[points == 0] = 0
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(sizes + 3) - 1
-    keys = codes[:-2] << 12 | codes[1:-1] << 6 | codes[2:]
-    owner = np.repeat(np.arange(len(words)), sizes + 3)[: len(keys)]
-    inside = np.ones(len(keys), bool)
-    for shift in (0, 1):  # those that run into the next word
-        inside[(ends - shift)[ends - shift < len(keys)]] = False
-    return keys[inside], owner[inside]
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and log-probabilities, for trigrams and their counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(float)
-
-    def discounted(c: np.ndarray, context: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        n = [max(1, int((c == k).sum())) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        cut = np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [0.1, 0.9, 1.8, 2.7])
-        d = cut[np.minimum(c, 3).astype(int)]
-        total = np.bincount(context, c, size)
-        return (c - d) / total[context], np.bincount(context, d, size) / np.maximum(total, 1)
-
-    pairs, of_pair = np.unique(keys & 4095, return_inverse=True)
-    before = np.bincount(of_pair).astype(float)  # distinct characters before each pair
-    single = np.bincount(pairs & 63, minlength=64) + 0.1
-    p2, back2 = discounted(before, pairs >> 6, 64)
-    p2 += back2[pairs >> 6] * (single / single.sum())[pairs & 63]
-    p3, back3 = discounted(counts, keys >> 6, 4096)
-    return keys, np.log(p3 + back3[keys >> 6] * p2[of_pair])
+LAST, LAST_TWO = (1 << 21) - 1, (1 << 42) - 1
+STRETCH = 1 << 20  # characters turned into keys at a time
+
+
+def trigrams(text: str) -> Iterator[np.ndarray]:
+    """Keys of a text's trigrams in order, with two edges before it and one after.
+    Blanks between words count as one space."""
+    text = f"\0\0{' '.join(text.split())}\0"
+    for k in range(0, len(text) - 2, STRETCH):
+        points = np.frombuffer(text[k : k + STRETCH + 2].encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        yield points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+
+
+def count_trigrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``lang``, ``k`` and ``n``: how often each language has each trigram."""
+
+    def make():
+        def count(langs, texts):
+            held: dict[str, list[np.ndarray]] = {}
+
+            def counted(lang):
+                keys, sums = np.unique(np.concatenate(held.pop(lang)), return_counts=True)
+                return zip([lang] * len(keys), keys.tolist(), sums.tolist())
+
+            for lang, text in zip(langs, texts):
+                if text and WORD.search(text):
+                    for keys in trigrams(text):
+                        own = held.setdefault(lang or "", [])
+                        own.append(keys)
+                        if sum(map(len, own)) > STRETCH:
+                            yield from counted(lang or "")
+            for lang in list(held):
+                yield from counted(lang)
+
+        return count
+
+    return map_texts(docs, "lang string, k bigint, n bigint", make, lang_col, text_col).groupBy("lang", "k").agg(F.sum("n").alias("n"))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``counts`` (lang, k, n) with ``log``, the log-probability of a trigram's last character."""
+
+    def discounted(table: DataFrame, context: Column) -> DataFrame:
+        sizes = table.groupBy("lang").agg(*(F.greatest(F.lit(1), F.count_if(F.col("n") == j)).alias(f"n{j}") for j in range(1, 5)))
+        y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+        cuts = [F.greatest(F.lit(0.1), F.least(F.lit(0.9 * j), j - (j + 1) * y * F.col(f"n{j + 1}") / F.col(f"n{j}"))) for j in (1, 2, 3)]
+        cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+        same = Window.partitionBy("lang", "context")  # as many rows as characters follow the context
+        return (
+            table.join(sizes, "lang").select(*table.columns, cut.alias("cut"), context.alias("context"))
+            .withColumn("total", F.sum("n").over(same)).withColumn("back", F.sum("cut").over(same) / F.col("total"))
+            .withColumn("own", (F.col("n") - F.col("cut")) / F.col("total"))
+        )
+
+    two = counts.groupBy("lang", F.col("k").bitwiseAND(F.lit(LAST_TWO)).alias("pair")).agg(F.count("*").alias("n"))
+    last = F.col("pair").bitwiseAND(F.lit(LAST)).alias("last")
+    one = two.groupBy("lang", last).agg((F.count("*") + 0.1).alias("n"))
+    one = one.select("lang", "last", (F.col("n") / F.sum("n").over(Window.partitionBy("lang"))).alias("p1"))
+    two = discounted(two, F.shiftright("pair", 21)).select("*", last).join(one, ["lang", "last"])
+    two = two.select("lang", "pair", (F.col("own") + F.col("back") * F.col("p1")).alias("p2"))
+    three = discounted(counts, F.shiftright("k", 21)).withColumn("pair", F.col("k").bitwiseAND(F.lit(LAST_TWO)))
+    return three.join(two, ["lang", "pair"]).select("lang", "k", "n", F.log(F.col("own") + F.col("back") * F.col("p2")).alias("log"))
 
 
 def base_rules(text: str) -> tuple[int, int, int, int, int]:
@@ -79,57 +104,54 @@ def base_rules(text: str) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated
 
 
-def score_quality(docs: DataFrame, width: float = 8.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def score_quality(
+    docs: DataFrame, above: float = 6.0, below: float = 12.0, most_sent: int = 1_000_000,
+    id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+) -> DataFrame:
     """Per row: doc_id, lang, the base figures, ``nats`` (mean negative
     log-probability of a character; null without words) and ``in_band``.
 
-    A language's band is its median plus or minus ``width`` times the distance
-    between its quartiles. Null languages are one language; null texts are empty.
+    A language's band reaches from its median ``above`` times the distance between
+    median and lower quartile upwards, and ``below`` times downwards. The lower
+    quartile measures it since poor texts mostly lie above the median. ``most_sent``
+    bounds the trigrams sent to every task; it does not change the result.
+
+    Null and empty languages are one language. Null texts are empty, and texts
+    without words are in the band. Repeated rows are counted and scored each.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-
-    def counter():
-        def count(ids, texts):
-            words = Counter()
-            for text in texts:
-                words.update(WORD.findall(text or ""))
-            if words:
-                keys, owner = keys_of(list(words))
-                sums = np.bincount(keys, np.fromiter(words.values(), np.int64, len(words))[owner])
-                yield from ((int(k), int(sums[k])) for k in np.flatnonzero(sums))
-
-        return count
-
-    counts = map_texts(docs, "k int, n bigint", counter, id_col, text_col).groupBy("k").agg(F.sum("n").alias("n"))
-    table = counts.toPandas()  # at most 64**3 rows
-    sent = spark.sparkContext.broadcast(kneser_ney(table["k"].to_numpy(np.int64), table["n"].to_numpy()))
+    model = stored(kneser_ney(stored(count_trigrams(docs, text_col, lang_col), "trigrams")), "trigram-model")
+    common = model.orderBy(F.desc("n"), "lang", "k").limit(most_sent).toArrow().to_pandas().sort_values("k")
+    sent = spark.sparkContext.broadcast({lang: (t["k"].to_numpy(), t["log"].to_numpy()) for lang, t in common.groupby("lang")})
+    none = np.array([-1]), np.zeros(1)
 
     def scorer():
-        scores: dict[str, float] = {}
-
         def score(ids, texts, langs):
             for doc, text, lang in zip(ids, texts, langs):
                 text = text or ""
-                rules, nats = base_rules(text), None
-                if rules[0]:
-                    words = WORD.findall(text)
-                    if len(scores) > 300_000:
-                        scores.clear()
-                    if new := list({w for w in words if w not in scores}):
-                        keys, owner = keys_of(new)
-                        sorted_keys, logs = sent.value
-                        scores.update(zip(new, np.bincount(owner, logs[np.searchsorted(sorted_keys, keys)]).tolist()))
-                    nats = -sum(map(scores.__getitem__, words)) / (rules[1] + rules[0])
-                yield doc, lang, *rules, nats
+                rules, total, size, others = base_rules(text), 0.0, 0, []
+                for keys in trigrams(text) if rules[0] else ():
+                    known, logs = sent.value.get(lang or "", none)
+                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    found = known[at] == keys
+                    total, size = total + float(logs[at[found]].sum()), size + len(keys)
+                    others += keys[~found].tolist()
+                yield doc, lang, *rules, total, size, others
 
         return score
 
-    schema = f"doc_id {kind}, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, nats double"
-    scored = stored(map_texts(docs, schema, scorer, id_col, text_col, (lang_col,)), "quality")
-    quartiles = scored.where("n_words >= 50").groupBy("lang").agg(F.percentile_approx("nats", [0.25, 0.5, 0.75], 1000).alias("q"))
-    spread = F.greatest(F.lit(width) * (F.col("q")[2] - F.col("q")[0]), F.lit(0.05))
-    bands = quartiles.select(F.col("lang").alias("of"), (F.col("q")[1] - spread).alias("low"), (F.col("q")[1] + spread).alias("high"))
-    joined = scored.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("of")), "left")  # one row a language
+    schema = f"""doc_id {kind}, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
+        n_repeat_words bigint, total double, size bigint, others array<bigint>"""
+    scored = map_texts(docs, schema, scorer, id_col, text_col, (lang_col,)).withColumn("row", F.monotonically_increasing_id())
+    scored, of = stored(scored, "quality"), F.coalesce("lang", F.lit(""))
+    rare = scored.select("row", of.alias("lang"), F.explode("others").alias("k")).join(model, ["lang", "k"])
+    rare = rare.groupBy("row").agg(F.sum("log").alias("rest"))
+    nats = -(F.col("total") + F.coalesce("rest", F.lit(0.0))) / F.col("size")
+    scored = scored.drop("others").join(rare, "row", "left").withColumn("nats", F.when(F.col("size") > 0, nats)).drop("row", "total", "size", "rest")
+    quartiles = scored.where("n_words >= 50").groupBy(of.alias("of")).agg(F.percentile_approx("nats", [0.25, 0.5], 1000).alias("q"))
+    middle, spread = F.col("q")[1], F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.005))
+    bands = stored(quartiles.select("of", (middle - below * spread).alias("low"), (middle + above * spread).alias("high")), "bands")
+    joined = scored.join(bands, of == F.col("of"), "left")  # stored, so that Spark knows its size
     return joined.withColumn("in_band", F.coalesce(F.col("nats").between(F.col("low"), F.col("high")), F.lit(True))).drop("of")
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -207,14 +208,60 @@ def test_short_repeats_go_and_whole_copies_leave_nothing(spark):
     assert [(r["doc_id"], r["text"]) for r in got] == [(0, text), (2, "new nets\nTo do: now"), (3, None), (4, "\n")]
 
 
-def test_model_is_a_distribution_and_rules_equal_plain_ones():
-    keys, _ = perplexity.keys_of(sentences(50))
-    found, counts = np.unique(keys, return_counts=True)
-    found, logs = perplexity.kneser_ney(found, counts)
-    sums = np.bincount(found >> 6, np.exp(logs))
-    assert sums.max() <= 1 + 1e-9
-    text = "a b c a b c\nx y\nx y\n\n# a b"
-    assert perplexity.base_rules(text) == (13, 13, 1, 1, 6)
+def plain_trigram_logs(texts):
+    """Modified Kneser-Ney log-probability of each trigram, straight from its definition."""
+    grams = Counter()
+    for text in texts:
+        s = "\0\0" + " ".join(text.split()) + "\0"
+        grams.update(s[k : k + 3] for k in range(len(s) - 2))
+    pairs = Counter(g[1:] for g in grams)
+    singles = {c: n + 0.1 for c, n in Counter(p[1] for p in pairs).items()}
+
+    def smoothed(counts, lower):
+        n = [max(1, sum(c == j for c in counts.values())) for j in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cut = [min(0.9 * j, max(0.1, j - (j + 1) * y * n[j] / n[j - 1])) for j in (1, 2, 3)]
+        out = {}
+        for g, c in counts.items():
+            same = [m for h, m in counts.items() if h[:-1] == g[:-1]]
+            out[g] = (c - cut[min(c, 3) - 1] + sum(cut[min(m, 3) - 1] for m in same) * lower(g[1:])) / sum(same)
+        return out
+
+    two = smoothed(pairs, lambda g: singles[g] / sum(singles.values()))
+    return {g: np.log(p) for g, p in smoothed(grams, two.__getitem__).items()}
+
+
+def test_perplexity_equals_the_plain_model_however_much_of_it_is_sent(spark):
+    texts = [*sentences(6, 12), "日本語 と ÄÖ", "a\t b\n\nc"]
+    docs = spark.createDataFrame([(k, t, "xy"[k % 2]) for k, t in enumerate(texts)] + [(99, None, None)], "doc_id int, text string, lang string")
+    logs = [plain_trigram_logs(texts[k::2]) for k in (0, 1)]
+    for most in (1, 40, 10**6):
+        got = {r["doc_id"]: r["nats"] for r in perplexity.score_quality(docs, most_sent=most).collect()}
+        assert got.pop(99) is None
+        for k, text in enumerate(texts):
+            s = "\0\0" + " ".join(text.split()) + "\0"
+            assert got[k] == pytest.approx(-np.mean([logs[k % 2][s[j : j + 3]] for j in range(len(s) - 2)]))
+
+
+def test_texts_unlike_their_language_are_outside_its_band(spark):
+    texts = sentences(80, 60)
+    rng = random.Random(2)
+    marked = ["".join(rng.choices("ijklmnopqrstuvwxyz#% ", k=400)) for _ in range(4)]  # made up as corrupted text
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts + marked)], "doc_id int, text string, lang string")
+    assert {r["doc_id"] for r in perplexity.score_quality(docs).where("not in_band").collect()} == set(range(80, 84))
+
+
+def test_base_rules_equal_plain_ones():
+    def plain(text):
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        again = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        repeats = sum(x in lines[:k] for k, x in enumerate(lines) if x.strip(" \t\n\v\f\r"))
+        return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeats, len(again)
+
+    rng = random.Random(7)
+    for text in ["a b c a b c\nx y\nx y\n\n# a b", "", *("".join(rng.choices("ab# \n\u00a0", k=rng.randint(1, 80))) for _ in range(200))]:
+        assert perplexity.base_rules(text) == plain(text)
 
 
 def test_pseudonyms_keep_formats_and_turn_back():
@@ -246,19 +293,23 @@ def test_numbers_side_by_side_are_all_replaced_and_restored():
 def test_marginals_equal_brute_force_and_spans_are_found():
     scores, stay = np.array([0.3, -1, 2, 0.5]), np.array([[0.8, 0.2], [0.4, 0.6]])
     weight = np.zeros(4)
-    total = 0.0
+    total = clean = 0.0
     for path in range(16):
         y = [path >> k & 1 for k in range(4)]
         w = 0.5 * np.exp(sum(s for s, v in zip(scores, y) if v)) * np.prod([stay[a, b] for a, b in zip(y, y[1:])])
         total += w
         weight += w * np.array(y)
+        clean += 0 if any(y) else w
     starts = np.array([True, False, False, False] * 2)
-    assert np.allclose(toxicity.marginals(np.tile(scores, 2), starts, stay), np.tile(weight / total, 2))
+    p, spared = toxicity.chain(np.tile(scores, 2), starts, stay)
+    assert np.allclose(p, np.tile(weight / total, 2))
+    assert np.allclose(toxicity.per_text(spared, np.array([4, 0, 4])), [np.log(clean / total), 0, np.log(clean / total)])
     clean = sentences(300, 20)
     bad = [f"{t} vilething{k} {t[:20]}" for k, t in enumerate(sentences(60, 20, 9))]  # an invented insult
     tagger = toxicity.train(clean[:200] + bad[:40], [0] * 200 + [1] * 40)
-    scored = [tagger.score(p) >= 0.3 for p in tagger.tag(clean[200:] + bad[40:])]
-    assert np.mean(np.array(scored) == np.array([False] * 100 + [True] * 20)) > 0.97
+    tags, scored = tagger.tag(clean[200:] + bad[40:])
+    assert np.mean((scored >= 0.3) == np.array([False] * 100 + [True] * 20)) > 0.97
+    assert all(toxicity.TOKEN.findall(text)[p.argmax()].startswith("vilething") for text, p in zip(bad[40:], tags[100:]))
 
 
 @pytest.mark.parametrize("text", ["", "word"])
