@@ -1,10 +1,11 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Each token is toxic or not. Labels are known per document, so training tokens
-get theirs from features that occur almost only in toxic documents. The field's
-weights are fitted by gradient ascent on its likelihood; forward-backward
-marginals give each token's probability, the offending spans and, by a
-logistic curve over them, the document's score.
+Each token is toxic or not. Labels are known per document only, so the tokens'
+own labels are latent: in a clean document every token is clean, and in a toxic
+one at least one token is toxic. The field's weights are fitted by gradient ascent
+on the likelihood of just that. Its features are a word, its beginnings and the
+words beside it. Forward-backward marginals give each token's probability and the
+offending spans; the chance that a document has no toxic token gives its score.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ TOKEN = re.compile(r"\w+")
 
 
 def features(word: str) -> list[str]:
+    """The word itself, and the beginnings that it goes on from: a stem alone may be harmless."""
     word = word.lower()
-    return [f"={word}", *(word[:k] for k in range(4, min(7, len(word)) + 1))]
+    return [f"={word}", *(word[:k] for k in range(4, min(9, len(word))))]
 
 
-def marginals(scores: np.ndarray, starts: np.ndarray, stay: np.ndarray) -> np.ndarray:
-    """P(toxic) of each token of a batch of texts laid end to end.
+def chain(scores: np.ndarray, starts: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """P(toxic) of each token of a batch of texts laid end to end, and
+    log P(clean | the tokens before it in its text are clean).
 
     ``scores`` are log-odds of the tokens, ``starts`` marks first tokens and
     ``stay`` holds the 2 x 2 transition weights. The row is cut into about
@@ -36,7 +39,7 @@ def marginals(scores: np.ndarray, starts: np.ndarray, stay: np.ndarray) -> np.nd
     """
     n = len(scores)
     if not n:
-        return np.zeros(0)
+        return np.zeros(0), np.zeros(0)
     side = int(np.sqrt(n)) + 1
     step = np.broadcast_to(np.eye(2), (side * side, 2, 2)).copy()
     step[:n] = np.where(starts[:, None, None], 0.5, stay)
@@ -66,75 +69,113 @@ def marginals(scores: np.ndarray, starts: np.ndarray, stay: np.ndarray) -> np.nd
     behind = np.ones((n, 2))
     behind[: n - 1] = back[1:n]
     both = ahead * behind
-    return both[:, 1] / both.sum(axis=1)
+    turn = step[:n, 0] * behind
+    return both[:, 1] / both.sum(axis=1), -np.log1p(turn[:, 1] / turn[:, 0])
+
+
+def per_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes))
 
 
 class Tagger:
     def __init__(self, weights: dict[str, float], bias: float, stay: np.ndarray, curve=(0.0, 1.0)):
         self.weights, self.bias, self.stay, self.curve, self.known = weights, bias, stay, curve, {}
 
-    def word_score(self, word: str) -> float:
+    def word_scores(self, word: str) -> tuple[float, float, float]:
+        """What a word adds to its own log-odds, to the next word's and to the one's before."""
         if (s := self.known.get(word)) is None:
             if len(self.known) > 500_000:
                 self.known.clear()
-            s = self.known[word] = self.bias + sum(self.weights.get(f, 0.0) for f in features(word))
+            low, get = word.lower(), self.weights.get
+            s = self.known[word] = sum(get(f, 0.0) for f in features(word)), get(f"<{low}", 0.0), get(f">{low}", 0.0)
         return s
 
-    def tag(self, texts: list[str]) -> list[np.ndarray]:
+    def tag(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The tokens' P(toxic) in each text, and the texts' scores."""
         words = [TOKEN.findall(t) for t in texts]
         sizes = np.array([len(w) for w in words], np.int64)
         starts = np.zeros(int(sizes.sum()) + 1, bool)
         starts[np.cumsum(sizes) - sizes] = True
-        scores = np.fromiter((self.word_score(w) for ws in words for w in ws), float, len(starts) - 1)
-        return np.split(marginals(scores, starts[:-1], self.stay), np.cumsum(sizes)[:-1])
+        starts, index = starts[:-1], {}
+        codes = np.fromiter((index.setdefault(w, len(index)) for ws in words for w in ws), np.int64, len(starts))
+        own, after, before = np.array([self.word_scores(w) for w in index] or np.zeros((1, 3))).T
+        scores = self.bias + own[codes]
+        inner = np.flatnonzero(~starts)
+        scores[inner] += after[codes[inner - 1]]
+        scores[inner - 1] += before[codes[inner]]
+        p, clean = chain(scores, starts, self.stay)
+        x = self.evidence(per_text(clean, sizes))
+        return np.split(p, np.cumsum(sizes)[:-1]), 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * x)))
 
     @staticmethod
-    def evidence(p: np.ndarray) -> float:
-        """Expected toxic tokens, those of next to no weight left out."""
-        return float(np.log(1e-3 + p[p > 0.05].sum()))
-
-    def score(self, p: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * self.evidence(p)))))
+    def evidence(clean: np.ndarray) -> np.ndarray:
+        """From the log-probabilities that texts have no toxic token."""
+        return np.log(1e-2 - clean)
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 15) -> Tagger:
-    words = [TOKEN.findall(t) for t in texts]
+def telling(words: list[list[str]], labels: np.ndarray) -> dict[str, float]:
+    """Features that toxic texts have more often than chance explains, with their log-odds."""
     seen, toxic = Counter(), Counter()
     for ws, y in zip(words, labels):
-        found = {f for w in set(ws) for f in features(w)}
+        low = [w.lower() for w in ws]
+        found = {f for w in set(low) for f in features(w)} | {f"<{w}" for w in low[:-1]} | {f">{w}" for w in low[1:]}
         seen.update(found)
         if y:
             toxic.update(found)
-    rate = (sum(labels) + 0.5) / (len(labels) + 1)
-    telling = {f for f, n in toxic.items() if n >= 3 and n / seen[f] > max(0.95, 2 * rate) and rate**n * len(seen) < 0.1}
-    index = {f: k for k, f in enumerate(sorted(telling))}
-    flat = [w for ws in words for w in ws]
-    kinds = {w: [index[f] for f in features(w) if f in index] for w in set(flat)}
-    known = np.fromiter((bool(kinds[w]) for w in flat), bool, len(flat))
-    starts, begin = np.zeros(len(flat) + 1, bool), 0
-    for ws in words:
-        starts[begin] = True
-        begin += len(ws)
-    starts = starts[:-1]
-    at, of = (np.array(x, np.int64) for x in (zip(*((t, k) for t in np.flatnonzero(known) for k in kinds[flat[t]])) if known.any() else ((), ())))
-    # Transitions by their frequency among the labelled tokens.
-    y = known.astype(int)
-    inner = ~starts[1:]
-    stay = np.ones((2, 2))
-    np.add.at(stay, (y[:-1][inner], y[1:][inner]), 1)
-    stay /= stay.sum(axis=1, keepdims=True)
-    stay[:, 1] /= max(1e-6, y.mean() if len(y) else 1)  # the bias has the tokens' own odds
-    stay /= stay.sum(axis=1, keepdims=True)
-    weights, bias = np.zeros(len(index)), -4.0
-    for _ in range(rounds if len(flat) else 0):
-        gap = y - marginals(bias + np.bincount(at, weights[of], len(flat)), starts, stay)
-        weights += 4 * np.bincount(of, gap[at], len(index)) / np.maximum(1, np.bincount(of, minlength=len(index)))
-        bias += 2 * gap.mean()
-    tagger = Tagger(dict(zip(sorted(telling), weights.tolist())), float(bias), stay)
-    x, t = np.array([tagger.evidence(p) for p in tagger.tag(texts)]), np.array(labels, float)
-    a, b = 0.0, 1.0
-    for _ in range(2000 if len(t) else 0):
-        gap = t - 1 / (1 + np.exp(-(a + b * x)))
+    family = lambda f: f[0] if f[0] in "=<>" else len(f)
+    sizes = Counter(map(family, seen))
+    rate, out = (labels.sum() + 0.5) / (len(labels) + 1), {}
+    for f, n in toxic.items():
+        share = min(n / seen[f], 1 - 1e-9)
+        if n >= 3 and share > rate:
+            surprise = seen[f] * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate)))
+            if surprise > np.log(10 * sizes[family(f)]):  # a tenth of a feature of each kind by chance
+                out[f] = float(np.log((n + 0.5) / (seen[f] - n + 0.5)) - np.log(rate / (1 - rate)))
+    return out
+
+
+def train(texts: list[str], labels: list[int], rounds: int = 40, rate: float = 0.1, decay: float = 0.02) -> Tagger:
+    """Fits the field by Adam; ``decay`` draws weights to nought."""
+    words, y = [TOKEN.findall(t) for t in texts], np.array(labels, float)
+    odds = telling(words, y)
+    names = sorted(odds)
+    index = {f: k for k, f in enumerate(names)}
+    flat = [w.lower() for ws in words for w in ws]
+    sizes = np.array([len(w) for w in words], np.int64)
+    doc = np.repeat(np.arange(len(words)), sizes)
+    starts = np.diff(doc, prepend=-1) > 0
+    kinds = {w: ([index[f] for f in features(w) if f in index], index.get(f"<{w}"), index.get(f">{w}")) for w in set(flat)}
+    places = []
+    for t, w in enumerate(flat):
+        own, after, before = kinds[w]
+        places += ((t, k) for k in own)
+        if after is not None and t + 1 < len(flat) and not starts[t + 1]:
+            places.append((t + 1, after))
+        if before is not None and not starts[t]:
+            places.append((t - 1, before))
+    at, of = np.array(places, np.int64).reshape(-1, 2).T
+    weights, bias, stay = np.array([odds[f] for f in names]) / 2, -7.0, np.full((2, 2), 0.5)
+    first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
+    for k in range(rounds if len(flat) and names else 0):
+        p, clean = chain(bias + np.bincount(at, weights[of], len(flat)), starts, stay)
+        none = np.exp(per_text(clean, sizes))
+        # Of a toxic text's tokens, P(toxic | at least one is) - P(toxic); of a clean one's, 0 - P(toxic).
+        gap = p * np.where(y > 0, none / np.maximum(1 - none, 1e-9), -1)[doc]
+        slope = np.append(np.bincount(of, gap[at], len(names)) - decay * weights, gap.sum())
+        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
+        move = rate * (first / (1 - 0.9 ** (k + 1))) / (np.sqrt(second / (1 - 0.99 ** (k + 1))) + 1e-6)
+        weights, bias = weights + move[:-1], bias + move[-1]
+        if k % 10 == 9:  # transitions by the tags found so far, the tokens' own odds taken out
+            tags, inner = ((p > 0.5) & (y[doc] > 0)).astype(int), ~starts[1:]
+            stay = np.ones((2, 2))
+            np.add.at(stay, (tags[:-1][inner], tags[1:][inner]), 1)
+            stay /= stay.sum(axis=0)
+            stay /= stay.sum(axis=1, keepdims=True)
+    tagger = Tagger(dict(zip(names, weights.tolist())), float(bias), stay)
+    p, clean = chain(bias + np.bincount(at, weights[of], len(flat)), starts, stay)
+    x, a, b = tagger.evidence(per_text(clean, sizes)), 0.0, 1.0
+    for _ in range(3000 if len(y) else 0):
+        gap = y - 1 / (1 + np.exp(-(a + b * x)))
         a, b = a + 0.5 * gap.mean(), b + 0.1 * (gap * x).mean()
     tagger.curve = (float(a), max(0.1, float(b)))
     return tagger
@@ -160,12 +201,12 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text
         def score(ids, texts):
             for k in range(0, len(ids), 500):
                 part = [t or "" for t in texts[k : k + 500]]
-                for doc, text, p in zip(ids[k : k + 500], part, own.tag(part)):
+                for doc, text, p, total in zip(ids[k : k + 500], part, *own.tag(part)):
                     spans = []
                     if (p > 0.5).any():
                         places = [m.span() for m in TOKEN.finditer(text)]
                         spans = [{"start": places[i][0], "end": places[i][1], "p": float(p[i])} for i in np.flatnonzero(p > 0.5)]
-                    yield doc, own.score(p), spans
+                    yield doc, float(total), spans
 
         return score
 
