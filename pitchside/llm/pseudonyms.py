@@ -9,8 +9,10 @@ turns them back.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from datetime import date
 from hashlib import blake2b
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame
 
@@ -20,15 +22,18 @@ FORMATS = {  # tried in this order at each place
     "email": r"[A-Za-z0-9][\w.+-]*@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": r"(?:19|20)\d\d(?P<d>[-/.])[01]\d(?P=d)[0-3]\d",
+    "day": r"[0-3]\d(?P<y>[-/.])[0-3]\d(?P=y)(?:19|20)\d\d",
+    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "card": r"\d{13,19}|\d{4}(?P<c>[ -])(?:\d{4}(?P=c)\d{4}(?P=c)\d{4}|\d{6}(?P=c)\d{4,5}|\d{5}(?P=c)\d{6})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}",
+    "phone": r"(?:\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-])?\d{3}[ .-]\d{4}",
+    "abroad": r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,5}\)?){2,5}",
 }
 
 
 def _pattern(formats: dict[str, str]) -> re.Pattern:
     either = "|".join(f"(?P<{kind}>{form})" for kind, form in formats.items())
-    return re.compile(rf"(?<![\w.@+-])(?:{either})(?![\w@]|\.\d)", re.ASCII)
+    return re.compile(rf"(?<![\w@+])(?<!\d[.-])(?:{either})(?![\w@]|\.\d)", re.ASCII)
 
 
 PATTERN = _pattern(FORMATS)
@@ -37,6 +42,9 @@ ODD_CARD = _pattern({"card": r"\d(?:[ -]?\d){12,18}"})  # in groups that cards r
 GROUP, IP = re.compile(r"\D*\d+", re.ASCII), re.compile(FORMATS["ip"], re.ASCII)
 FIRST, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
+LATE_DAYS = [k for k in range(DAYS) if date.fromordinal(FIRST + k).day > 12]  # written month first, no day-first date
+COUNTRY = re.compile(r"\+\d{1,3}[ .-]|\+1(?=\D|\d{3}\D)|\+\d\d|\d{1,3}[ .-](?=\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}$)", re.ASCII)
+
 
 def permute(value: int, size: int, key: bytes, tweak: str, back: bool = False) -> int:
     """A keyed one-to-one map of 0 to ``size`` - 1 onto itself."""
@@ -59,6 +67,11 @@ def luhn(digits: str) -> int:
     return -sum(sum(divmod(2 * int(d), 10)) if k % 2 == 0 else int(d) for k, d in enumerate(reversed(digits))) % 10
 
 
+def iban_check(iban: str) -> str:
+    """The two check digits that belong to ``iban``, whatever it has in their place."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in iban[4:] + iban[:2] + '00')) % 97:02}"
+
+
 def _spelled(text: str, key: bytes, tweak: str, back: bool) -> str:
     """Letters and digits permuted, each within its kind; the rest stays."""
     kinds = [next((x for x in (("0", 10), ("a", 26), ("A", 26)) if x[0] <= c < chr(ord(x[0]) + x[1])), None) for c in text]
@@ -88,6 +101,30 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
         except ValueError:
             return None
         return date.fromordinal(FIRST + permute(day, DAYS, key, kind, back)).strftime(f"%Y{value[4]}%m{value[4]}%d")
+    if kind == "day":  # day first, or month first where only that is a date
+        a, b, year = int(value[:2]), int(value[3:5]), int(value[6:])
+        sign, days = value[2], LATE_DAYS if b > 12 else range(DAYS)
+        try:
+            day = date(year, *((a, b) if b > 12 else (b, a))).toordinal() - FIRST
+        except ValueError:
+            return None
+        new = date.fromordinal(FIRST + days[permute(bisect_left(days, day), len(days), key, f"{kind}{len(days)}", back)])
+        return new.strftime(f"%m{sign}%d{sign}%Y" if b > 12 else f"%d{sign}%m{sign}%Y")
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        if iban_check(plain) != plain[2:4]:
+            return None
+        new = plain[:2] + "00" + _spelled(plain[4:], key, kind, back)
+        new = iter(new[:2] + iban_check(new) + new[4:])
+        return "".join(c if c == " " else next(new) for c in value)
+    if kind == "ssn":
+        area, group, serial = map(int, value.split("-"))
+        if area in (0, 666) or area > 899 or not group or not serial:
+            return None
+        number = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+        rest, serial = divmod(permute(number, 898 * 99 * 9999, key, kind, back), 9999)
+        area, group = divmod(rest, 99)
+        return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         if luhn(digits[:-1]) != int(digits[-1]):
@@ -98,9 +135,23 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     if kind == "email":
         name, _, host = value.partition("@")
         return f"{_spelled(name, key, kind, back)}@{host}"
-    cut = re.match(r"\+\d{1,3}[ .-]?", value) if kind == "phone" else None  # the country stays
+    cut = COUNTRY.match(value)  # it stays
     cut = cut.end() if cut else 0
-    return value[:cut] + _spelled(value[cut:], key, kind, back)
+    digits = re.sub(r"\D", "", value[cut:])
+    if kind == "abroad":
+        return value[:cut] + _spelled(value[cut:], key, kind, back) if 7 <= len(digits) <= 13 else None
+    # An area and an exchange start with 2 to 9.
+    leads = {len(digits) - 7, len(digits) - 10} - {-3, *range(-9, -3)}
+    if any(digits[k] < "2" for k in leads):
+        return None
+    number, size, places = 0, 1, [(2, 8) if k in leads else (0, 10) for k in range(len(digits))]
+    for d, (least, n) in zip(digits, places):
+        number, size = number * n + int(d) - least, size * n
+    number, new = permute(number, size, key, kind, back), []
+    for least, n in reversed(places):
+        number, d = divmod(number, n)
+        new.append(str(d + least))
+    return value[:cut] + re.sub(r"\d", lambda _: new.pop(), value[cut:])
 
 
 def _personal(text: str, key: bytes, back: bool) -> list[tuple[int, int, str, str]]:
@@ -158,7 +209,8 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
 
 
 def private_documents(spark, folder: str) -> DataFrame:
-    """Every document with pseudonyms for its personal data. The key comes from
-    the setting ``spark.pitchside.pseudonymKey``; without one, a fixed key serves for trials."""
-    key = spark.conf.get("spark.pitchside.pseudonymKey", "trial key, not secret")
-    return pseudonymise(spark.read.parquet(f"{folder}/documents.parquet"), key.encode())
+    """Every document with pseudonyms for its personal data. The key comes from the
+    setting ``spark.pitchside.pseudonymKey``. Without one, a random key is drawn and
+    forgotten: equal values stay linked within this result, and no one can reverse them."""
+    key = spark.conf.get("spark.pitchside.pseudonymKey", None)
+    return pseudonymise(spark.read.parquet(f"{folder}/documents.parquet"), key.encode() if key else token_bytes(32))

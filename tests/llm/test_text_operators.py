@@ -173,6 +173,18 @@ def test_misspelt_notices_are_found(spark):
     assert not third["phrases"] and not third["notices"]
 
 
+def test_notices_get_their_own_license_and_many_take_linear_time(spark):
+    cases = {
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa", "licensed under CC BY-ND 4.0": "cc-by-nd",
+        "CC BY-NC-SA 3.0": "cc-by-nc-sa", "the GNU Affero General Public License": "agpl", "Creative Commons Attribution 4.0": "cc-by",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    }
+    rows = licenses.scan_licenses(table(spark, [*cases, "é MIT License, CC BY 4.0. " * 40_000])).orderBy("doc_id").collect()
+    assert [[n["label"] for n in r["notices"]] for r in rows[:-1]] == [[label] for label in cases.values()]
+    assert [p["first"] for p in rows[-1]["phrases"]] == list(range(1, 280_000, 7))
+    assert [n["first"] for n in rows[-1]["notices"]] == list(range(3, 280_000, 7))
+
+
 def test_removed_lines_are_those_of_all_pairs(spark):
     rng, lines = random.Random(4), sentences(60, 12, 6)
     lines += [" ".join(w for w in line.split() if rng.random() > 0.08) for line in lines * 3] + ["a b", "a b"]
@@ -274,6 +286,22 @@ def test_pseudonyms_keep_formats_and_turn_back():
     assert pseudonyms.replace(new, b"key", back=True)[0] == text
 
 
+def test_personal_data_in_many_formats_turns_back_and_invalid_numbers_stay():
+    # Invented personal data.
+    kinds = {
+        "tel.345-678-9012": "phone", "id-123-45-6789": "ssn", "+44 20 7946 0958": "abroad", "29/02/1984": "day", "12/25/1999": "day",
+        "GB82 WEST 1234 5698 7654 32": "iban", "DE89370400440532013000": "iban", "555-7713": "phone", "+1 (988) 555-2485": "phone",
+        "1-345-678-9012": "phone", "000-00-0000": None, "666-12-1234": None, "123-00-1234": None, "31/02/1984": None,
+        "GB83 WEST 1234 5698 7654 32": None, "111-111-1111": None,
+    }
+    for text, kind in kinds.items():
+        for key in (b"%d" % k for k in range(60)):
+            new, found = pseudonyms.replace(f"see {text}, ok", key)
+            assert [f["kind"] for f in found] == [kind] * (kind is not None), text
+            assert pseudonyms.restore(new, found, key) == pseudonyms.replace(new, key, back=True)[0] == f"see {text}, ok"
+            assert len(new) == len(text) + 8
+
+
 def test_numbers_side_by_side_are_all_replaced_and_restored():
     # Invented personal data.
     phones, ssn, card = ["345-678-9012", "345-678-9013"], "123-45-6789", "4539 1488 0343 6467"
