@@ -8,8 +8,10 @@ matching verifies the words around it and gives the span.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,24 @@ NOTICES = {
     "under the terms of the gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
+    "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "mozilla public license version 2 0": "mpl",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "creative commons attribution": "cc-by",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license version 1 0": "bsl",
+    "creative commons zero": "cc0",
     "released into the public domain": "public-domain",
 }
+# The six Creative Commons licenses, by their conditions' short and long names.
+CONDITIONS = {"nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
+for own in ((), ("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa")):
+    label = "-".join(("cc", "by", *own))
+    NOTICES[" ".join(("creative commons attribution", *(CONDITIONS[c] for c in own)))] = label
+    for version in ("2 0", "2 5", "3 0", "4 0"):
+        NOTICES[" ".join(("cc by", *own, version))] = label
 TO_WORDS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
@@ -51,7 +64,7 @@ class NoticeFinder:
 
     def search(self, words: str):
         """(label, first word, end word, edits) of each notice in single-spaced lower-case words."""
-        seen = {}
+        seen, spaces = {}, None
         for end, places in self.automaton.iter(words):
             for k, after in places:
                 label, text, edits, pattern = self.notices[k]
@@ -60,10 +73,23 @@ class NoticeFinder:
                     continue
                 if m := pattern.search(words, max(0, start - edits), start + len(text) + edits):
                     seen[k] = m.end()
-                    first = words.count(" ", 0, m.start())
+                    if spaces is None:
+                        spaces = np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), "<u4") == 32)
+                    first = int(np.searchsorted(spaces, m.start()))
                     yield label, first, first + m[0].strip().count(" ") + 1, sum(m.fuzzy_counts)
 
 
+def nearest(found) -> list[dict]:
+    """Of notices that share words, those with the fewest edits, then the longest."""
+    starts, kept = [], []
+    for f in sorted(found, key=lambda f: (f[3], f[1] - f[2], f[1])):
+        at = bisect(starts, f[1])
+        if (not at or kept[at - 1][2] <= f[1]) and (at == len(kept) or f[2] <= kept[at][1]):
+            starts.insert(at, f[1])
+            kept.insert(at, f)
+    return [dict(zip(("label", "first", "end", "edits"), f)) for f in kept]
+
+
 def scan_licenses(
     docs: DataFrame, notices: dict[str, str] = NOTICES, rate: float = 0.08, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -81,12 +107,12 @@ def scan_licenses(
             for doc, text in zip(ids, texts):
                 words = (text or "").encode("utf-8", "surrogatepass").lower().translate(TO_WORDS).split()
                 joined = b" ".join(words)
-                names = [{"label": PHRASES[m[1]], "first": joined.count(b" ", 0, m.start())} for m in phrase.finditer(joined)] if b" license" in joined else []
-                found = []
-                for f in sorted(finder.search(joined.decode("utf-8", "replace")), key=lambda f: (f[3], f[1] - f[2])):
-                    if all(f[2] <= g["first"] or g["end"] <= f[1] for g in found):  # of rivals for a place, the nearest
-                        found.append(dict(zip(("label", "first", "end", "edits"), f)))
-                yield doc, len(words), names, found
+                names = list(phrase.finditer(joined)) if b" license" in joined else []
+                if names:
+                    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+                    firsts = np.searchsorted(spaces, [m.start() for m in names]).tolist()
+                    names = [{"label": PHRASES[m[1]], "first": k} for m, k in zip(names, firsts)]
+                yield doc, len(words), names, nearest(finder.search(joined.decode("utf-8", "replace")))
 
         return scan
 
