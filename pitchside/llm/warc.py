@@ -34,8 +34,10 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 1000, date: str
     """One record per row of ``pages`` (page_id, url, html) under ``path``, a new folder.
 
     Of rows with equal payloads of ``least_bytes`` or more, that with the
-    largest page_id is a response and the others revisit it. A null html is an
-    empty payload; line breaks in a url become ``%20``.
+    largest page_id is a response and the others revisit it; rows repeated with
+    that very page_id are all responses, so that no payload hangs on the order of
+    rows. Rows with a null page_id never stand for others. A null html is an empty
+    payload, line breaks in a url become ``%20``, and no rows make an empty archive.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"),
