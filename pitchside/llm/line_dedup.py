@@ -6,6 +6,11 @@ similarity of at least ``t`` share a word within their first
 compared; lengths and positions rule out most of those before the full sets
 are fetched and verified. Everything is DataFrame functions.
 
+Long lines share some rare word with very many others. They meet at two words
+instead that follow each other in the order: of a line's first such pairs, a
+word that the other line lacks breaks two, and one that only the other has
+breaks one, so similar lines keep one of their first ``2 * (1 - t) * n + 1``.
+
 Copies cost little: equal sets count once, and each line is first compared
 with the earliest line at each of its words. Only lines still unmatched are
 then joined with all others that they meet.
@@ -22,6 +27,7 @@ from pitchside.llm.batches import discard, once, stored
 
 SLOTS = 1 << 17
 SHARE_BITS = 12  # a share of a frequent word has about 4096 lines
+LONG = 80  # distinct words from which on lines meet at pairs of words
 TURNS = 2  # the words are compared in so many turns; each turn's shuffle files go before the next
 
 
@@ -60,6 +66,19 @@ def _codes(line: str, rarity: Column) -> Column:
     return F.sort_array(F.transform(hashes, code))
 
 
+def _meeting_points(similarity: float) -> tuple[Column, Column]:
+    """From ``codes``: where a line meets others, single words before pairs, and how many are single words."""
+    n, long = F.size("codes"), LONG if similarity >= 0.6 else 1 << 30  # pairs of less similar lines may all be broken
+    singles = F.when(F.lit(similarity) * n <= long + 1e-9, n - F.ceil(F.lit(similarity) * n - 1e-9) + 1).otherwise(0).cast("int")
+    pairs = F.when(n > long, F.floor(F.lit(2 * (1 - similarity)) * n + 1e-9) + 1).otherwise(0).cast("int")
+
+    def pair(code: Column, following: Column) -> Column:
+        """A number with the level of the rarer word."""
+        return code.bitwiseAND(F.lit(127 << 56)).bitwiseOR(F.shiftrightunsigned(F.xxhash64(code, following), 8))
+
+    return F.concat(F.slice("codes", 1, singles), F.zip_with(F.slice("codes", 1, pairs), F.slice("codes", 2, pairs), pair)), singles
+
+
 def _marks(codes: str, from_bit: int = 0) -> Column:
     """64 bits, each telling whether an odd number of the words fall on it. Two
     lines differ in at least as many words as their marks do in bits."""
@@ -80,33 +99,38 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     then number) has at least the given word similarity. Lines of fewer than
     ``least_words`` distinct words stay, and blank ones always do."""
     rarity = _rarity(docs)
-    keep = F.size("codes") - F.ceil(F.lit(similarity) * F.size("codes") - 1e-9) + 1
+    points, singles = _meeting_points(similarity)
     lines = once(_lines(docs).where("doc is not null"), codes=_codes("s", rarity)).where(F.size("codes") >= max(least_words, 1))
     lines = stored(
         lines.select("doc", "line", F.xxhash64("s").alias("h"), F.xxhash64("codes").alias("set"), F.xxhash64(F.lit(1), "codes").alias("set2"),
                      F.size("codes").alias("n"), _marks("codes").alias("marks"), _marks("codes", 6).alias("marks2"),
-                     F.slice("codes", 1, keep.cast("int")).alias("prefix")), "lines")
+                     points.alias("points"), singles.alias("singles")), "lines")
     key = ["set", "set2"]
     # Equal sets count once, and get numbers in the order of their first lines.
-    sets = lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "n", "marks", "marks2", "prefix")).alias("f"), F.count("*").alias("copies"))
-    sets = sets.select("f.*", *key, "copies").repartitionByRange("doc", "line").sortWithinPartitions("doc", "line")
-    sets = stored(sets.withColumn("id", F.monotonically_increasing_id()), "lines")
-    copied = sets.where("copies > 1").select(*key, F.struct("doc", "line").alias("first"))
+    sets = lines.groupBy(*key).agg(F.min(F.struct("doc", "line", "n", "marks", "marks2", "points", "singles")).alias("f"), F.count("*").alias("copies"))
+    firsts = stored(sets.select("f.*", *key, "copies"), "lines")
+    copied = firsts.where("copies > 1").select(*key, F.struct("doc", "line").alias("first"))
     equal = stored(lines.join(copied, key).where(F.struct("doc", "line") != F.col("first")).select("doc", "line", "h"), "lines")
     discard(lines)
+    in_order = firsts.drop(*key, "copies").repartitionByRange("doc", "line").sortWithinPartitions("doc", "line")
+    sets = stored(in_order.withColumn("id", F.monotonically_increasing_id()), "lines")
+    discard(firsts)
     # One word more or less takes a very short line below the similarity: only equal sets reach it.
     longer = sets.where(F.col("n") >= F.lit(similarity) * (F.col("n") + 1) - 1e-9)
 
     def posted(some: DataFrame, *more: str) -> DataFrame:
-        return some.select("id", "n", "marks", "marks2", *more, F.posexplode("prefix").alias("k", "code"))
+        """Where lines meet, and how many words they can share there: after a first shared word, the rest."""
+        some = some.select("id", "n", "marks", "marks2", "singles", *more, F.posexplode("points").alias("k", "code"))
+        rest = F.when(F.col("k") < F.col("singles"), F.col("n") - F.col("k")).otherwise(F.col("n"))
+        return some.select("id", "n", rest.alias("rest"), "marks", "marks2", *more, "code")
 
     def few_differ(mine: Column, its: Column, words: Column) -> Column:
         return F.bit_count(mine.bitwiseXOR(its)) <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9
 
     def possible(one: str, other: str) -> Column:
         """Whether lengths, places of the shared word and marks allow the similarity."""
-        (n, k, *marks), (n2, k2, *marks2) = ([F.col(f"{side}{c}") for c in ("n", "k", "marks", "marks2")] for side in (one, other))
-        near = F.least(n - k, n2 - k2) >= F.lit(similarity / (1 + similarity)) * (n + n2) - 1e-9
+        (n, rest, *marks), (n2, rest2, *marks2) = ([F.col(f"{side}{c}") for c in ("n", "rest", "marks", "marks2")] for side in (one, other))
+        near = F.least(rest, rest2) >= F.lit(similarity / (1 + similarity)) * (n + n2) - 1e-9
         return near & few_differ(marks[0], marks2[0], n + n2) & few_differ(marks[1], marks2[1], n + n2)
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -127,23 +151,40 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         discard(pairs, words)
         return found
 
+    def in_turns(some: DataFrame, find, *more: str) -> list[DataFrame]:
+        """The pairs that ``find`` makes of the places where ``some`` lines meet."""
+        places = [posted(some, *more).where(F.pmod("code", F.lit(TURNS)) == turn) for turn in range(TURNS)]
+        return [stored(find(p).select("id", "id2").distinct(), "lines") for p in places]
+
     # Within a share of a word's lines, each line first meets the earliest one.
     shares = _share("code")
     share = F.when(shares > 1, F.pmod(F.xxhash64("id"), shares)).otherwise(0)
     in_share = Window.partitionBy("code", "share").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = posted(longer).withColumn("share", share).withColumn("leader", F.first(F.struct("id", "n", "k", "marks", "marks2")).over(in_share))
-    met = met.where((F.col("leader.id") != F.col("id")) & possible("", "leader."))
-    similar = verified(met.select("id", F.col("leader.id").alias("id2")))
-
-    # Lines still unmatched then meet all earlier ones. Both sides are one shuffle.
-    open_ones = longer.join(similar.select("id", F.lit(False).alias("open")).distinct(), "id", "left").withColumn("open", F.coalesce("open", F.lit(True)))
-    turns = []
-    for turn in range(TURNS):
-        words = posted(open_ones, "open").where(F.pmod("code", F.lit(TURNS)) == turn)
-        later, earlier = words.alias("a"), words.alias("b")
-        wanted = F.when(F.col("a.open"), F.col("b.id")).otherwise(F.col("a.id")) < F.col("a.id")
+
+    def with_leader(places: DataFrame) -> DataFrame:
+        leader = F.first(F.struct("id", "n", "rest", "marks", "marks2")).over(in_share)
+        met = places.withColumn("share", share).withColumn("leader", leader)
+        return met.where((F.col("leader.id") != F.col("id")) & possible("", "leader.")).withColumn("id2", F.col("leader.id"))
+
+    turns = in_turns(longer, with_leader)
+    similar = verified(reduce(DataFrame.union, turns))
+    discard(*turns)
+
+    # Lines still unmatched then meet all earlier ones. ``who`` is the id and whether the line is
+    # unmatched, in one column: both sides of the join then need the same columns, and are one shuffle.
+    matched = similar.select("id", F.lit(0).alias("open")).distinct()
+    who = 2 * F.col("id") + F.coalesce("open", F.lit(1))
+    marked = longer.join(matched, "id", "left").withColumn("who", who)
+
+    def with_earlier(places: DataFrame) -> DataFrame:
+        places = places.drop("id")
+        later, earlier = places.alias("a"), places.alias("b")
+        wanted = F.when(F.col("a.who") % 2 == 1, F.col("b.who")).otherwise(F.col("a.who")) < F.col("a.who")
         pairs = later.join(earlier, F.col("a.code") == F.col("b.code")).where(wanted & possible("a.", "b."))
-        turns.append(stored(pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("id2")).distinct(), "lines"))
+        id_of = lambda side: F.shiftright(F.col(f"{side}.who"), 1)
+        return pairs.select(id_of("a").alias("id"), id_of("b").alias("id2")).where("id != id2")
+
+    turns = in_turns(marked, with_earlier, "who")
     late = verified(reduce(DataFrame.union, turns))
     discard(sets, *turns)
     return equal.union(similar.drop("id")).union(late.drop("id")).distinct()

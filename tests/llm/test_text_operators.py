@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm import decontaminate, licenses, line_dedup, packing, perplexity, pseudonyms, secrets, simhash, toxicity, warc
@@ -204,6 +205,27 @@ def test_removed_lines_are_those_of_all_pairs(spark):
     assert [r["text"] for r in got] == expected
 
 
+def test_long_lines_with_common_rare_words_do_not_meet(spark):
+    rng, vocabulary = random.Random(5), sentences(1, 4000, 4000)[0].split()
+    base = [rng.sample(vocabulary, n) for n in range(60, 130, 2)]
+    near = [[w for w in words if rng.random() > share] for words in base for share in (0.05, 0.15, 0.2)]
+    other = [["shared", *(f"own{k}of{n}" for n in range(110))] for k in range(40)]
+    lines = [" ".join(words) for words in base + near + other]
+    kept = [k for k, line in enumerate(lines) if not any(alike(line, earlier) for earlier in lines[:k])]
+    docs = table(spark, lines)
+    got = line_dedup.drop_repeated_lines(docs).where("removed_lines = 0").orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in got] == kept
+
+    coded = docs.select("doc_id", line_dedup._codes("text", F.lit(bytes(line_dedup.SLOTS))).alias("codes"))
+    points = coded.where(F.col("doc_id") >= len(base + near)).select(F.explode(line_dedup._meeting_points(0.8)[0]).alias("point"))
+    assert points.groupBy("point").count().where("count > 1").count() == 0
+
+
+def alike(one: str, other: str) -> bool:
+    a, b = set(one.split()), set(other.split())
+    return len(a & b) >= 0.8 * len(a | b) - 1e-9
+
+
 def test_lines_go_whatever_the_other_columns_are_called(spark):
     names = ["doc_id", "text", "doc", "gone", "parts", "cuts", "row", "removed_lines"]
     docs = spark.createDataFrame([(k, "one line here\nand more", *"abcdef") for k in range(2)], names)
