@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from pitchside.llm.batches import map_texts
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 @lru_cache(1)  # a Python worker keeps its known words from task to task

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm import decontaminate, licenses, line_dedup, packing, perplexity, pseudonyms, secrets, simhash, toxicity, warc
+from pitchside.llm.batches import map_texts
 
 DOCS = "doc_id bigint, text string, score double, set string, anchor int"
 
@@ -156,6 +157,12 @@ def test_packed_ids_equal_the_tokenizer_s(spark):
         assert all(r["length"] in {1 << b for b in range(11)} and 4 * r["length"] == len(r["ids"]) for r in own)
 
 
+def test_functions_over_texts_get_few_at_a_time(spark):
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    sizes = map_texts(docs, "n int", lambda: lambda ids, texts: iter([(len(ids),)])).collect()
+    assert sum(r["n"] for r in sizes) == 5000 and max(r["n"] for r in sizes) <= 2000
+
+
 def test_batches_hold_sequences_of_one_length(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     batches = {}
