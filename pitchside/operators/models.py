@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.operators.components import stored
 from pitchside.operators.target import latest_stats_per_club, valid_percent, with_code
 
 STYLE_FEATURES = ("possession", "passing_accuracy")
@@ -67,6 +68,7 @@ def style_clusters(target: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     latest = with_code(latest_stats_per_club(target)).where(
         valid_percent("possession") & valid_percent("passing_accuracy")
     )
+    latest = stored(target.sparkSession, latest.select("id", "code", *STYLE_FEATURES), "styles")  # read by each step of the fit
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw"),
