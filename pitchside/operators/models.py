@@ -36,7 +36,7 @@ def win_share_examples(target: DataFrame, min_matches: int = 10) -> DataFrame:
 def win_share_regression(target: DataFrame, degree: int = 2) -> DataFrame:
     """Fit win share on possession and passing accuracy (a ridge-regularised
     polynomial regression) on the training rows and predict every example."""
-    examples = win_share_examples(target)
+    examples = stored(target.sparkSession, win_share_examples(target), "examples")  # read by each step of the fit
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw"),

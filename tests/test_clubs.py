@@ -195,7 +195,7 @@ def test_style_clusters_cover_every_valid_club(spark, folder):
     assert {r["cluster"] for r in got.select("cluster").distinct().collect()} <= set(range(4))
 
 
-@pytest.mark.parametrize(("model", "kept"), [(models.style_clusters, "styles")])
+@pytest.mark.parametrize(("model", "kept"), [(models.win_share_regression, "examples"), (models.style_clusters, "styles")])
 def test_models_find_the_current_rows_once(spark, small_folder, model, kept):
     files = model(tables.target(spark, small_folder)).inputFiles()
     assert files and all(f"/{kept}-" in f for f in files)
