@@ -29,6 +29,7 @@ WRITE_OPTIONS = {
     "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "maxRecordsPerFile": "250000",  # fields may hold line breaks, so a file is read back by one task
 }
 
 # An unquoted empty field always reads as null. Text that equals the

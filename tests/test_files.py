@@ -275,3 +275,9 @@ def test_codes_lose_every_kind_of_outer_space(spark):
 
     df = spark.createDataFrame([("\u00a0eng\u2028",), ("FRA\u0085",), ("EN G",), ("",), (None,)], "s string")
     assert [r[0] for r in df.select(clean_code("s")).collect()] == ["ENG", "FRA", None, None, None]
+
+
+def test_long_exports_are_many_files(spark, tmp_path):
+    csv_sink.write_csv(spark.range(0, 600_000, 1, 1), f"{tmp_path}/out")
+    back = csv_sink.read_csv(spark, f"{tmp_path}/out", spark.range(1).schema)
+    assert len(back.inputFiles()) == 3 and back.count() == 600_000
