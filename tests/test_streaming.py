@@ -211,3 +211,8 @@ def test_stream_club_changes(spark, folder, ordered_accepted, monkeypatch, stopp
     assert final == rows(expected), diff(final, rows(expected))
     newest = {r[0]: r for r in expected}
     assert rows(spark.table(table).collect()) == rows(newest.values())
+
+
+def test_growing_state_gets_a_partition_for_each_split(spark):
+    assert jobs._state_partitions(spark, spark.range(0, 100, 1, 50)) == 50
+    assert jobs._state_partitions(spark, spark.range(0, 100, 1, 1)) == spark.sparkContext.defaultParallelism
