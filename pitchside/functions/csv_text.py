@@ -83,4 +83,4 @@ def header_names(text: str | Column) -> Column:
 
 def is_data_text(text: str | Column) -> Column:
     """A data record is non-empty once its trailing CR is removed."""
-    return strip_cr(text) != ""
+    return (_col(text) != "") & (_col(text) != "\r")

@@ -19,16 +19,27 @@ NAN_PATTERN = r"^(?i)nan$"
 
 # Characters U+0000 to U+0020 at either end of a value; the CSV writer drops
 # them, so the transform does too. No-break spaces are not among them.
-OUTER_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+OUTER_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as generator output, to be selected next to other columns.
+
+    Spark copies a plain expression into every column and filter that refers to
+    it: the same text is then matched many times, by generated methods too long
+    for the JVM to compile. Exploding a one-element array keeps the row count
+    and stops that.
+    """
+    return F.explode(F.array(value))
+
+
 def trim_outer(value: str | Column) -> Column:
     """Drop leading and trailing characters U+0000 to U+0020; null stays null."""
-    return F.regexp_replace(_col(value), OUTER_CONTROL, "")
+    return F.btrim(_col(value), F.lit(OUTER_CONTROL))
 
 
 def convert(value: str | Column, data_type: T.DataType) -> Column:
@@ -46,9 +57,10 @@ def convert(value: str | Column, data_type: T.DataType) -> Column:
     return v.try_cast(data_type)
 
 
-def fails(value: str | Column, data_type: T.DataType) -> Column:
-    """True when a non-empty, non-null value cannot be converted."""
+def fails(value: str | Column, data_type: T.DataType, converted: Column | None = None) -> Column:
+    """True when a non-empty, non-null value cannot be converted. ``converted``
+    is the result of ``convert``, where it is at hand."""
     v = _col(value)
     if isinstance(data_type, T.StringType):
         return F.lit(False)
-    return v.isNotNull() & (v != "") & convert(v, data_type).isNull()
+    return v.isNotNull() & (v != "") & (convert(v, data_type) if converted is None else converted).isNull()

@@ -15,22 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.functions.values import convert, fails
+from pitchside.functions.values import computed_once, convert, fails
 from pitchside.schema import CANONICAL_NAMES, TARGET_VALUE_SCHEMA
 
 
 def coerce_to_target(mapped: DataFrame, keep: tuple[str, ...] = ("object_key", "record_no"), schema=TARGET_VALUE_SCHEMA, text_columns=CANONICAL_NAMES) -> DataFrame:
     """``keep`` columns, the typed values (null where a value fails) and
     ``error``, the first failing target column or null."""
-    fields = schema.fields
-    converted = [convert(F.col(src), f.dataType).alias(f.name) for src, f in zip(text_columns, fields)]
-    return mapped.select(*keep, *converted, first_error(schema, text_columns).alias("error"))
+    values = F.struct(*[convert(F.col(src), f.dataType).alias(f.name) for src, f in zip(text_columns, schema.fields)])
+    typed = mapped.select(*keep, *text_columns, computed_once(values).alias("_typed"))
+    converted = [F.col("_typed")[f.name] for f in schema.fields]
+    return typed.select(
+        *keep, *[c.alias(f.name) for c, f in zip(converted, schema.fields)], first_error(schema, text_columns, converted).alias("error")
+    )
 
 
-def first_error(schema=TARGET_VALUE_SCHEMA, text_columns=CANONICAL_NAMES):
-    """The name of the first target column whose text fails its type."""
+def first_error(schema=TARGET_VALUE_SCHEMA, text_columns=CANONICAL_NAMES, converted=None):
+    """The name of the first target column whose text fails its type.
+    ``converted`` has the typed values, where they are at hand."""
+    converted = converted or [None] * len(schema.fields)
     return F.coalesce(
-        *[F.when(fails(F.col(src), f.dataType), F.lit(f.name)) for src, f in zip(text_columns, schema.fields)]
+        *[F.when(fails(F.col(src), f.dataType, value), F.lit(f.name)) for src, f, value in zip(text_columns, schema.fields, converted)]
     )
 
 
@@ -91,7 +96,7 @@ def skip_bad_rows(coerced: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_rows(mapped: DataFrame, keep: tuple[str, ...] = ("object_key", "record_no")) -> DataFrame:
     """Rejected rows with the failing column, its offending text as given to
     the conversion, and the record's text."""
-    rejected = mapped.withColumn("error", first_error()).where(F.col("error").isNotNull())
+    rejected = mapped.select("*", computed_once(first_error()).alias("error")).where(F.col("error").isNotNull())
     bad_value = F.coalesce(
         *[
             F.when(F.col("error") == F.lit(f.name), F.col(src))

@@ -11,6 +11,8 @@ then read once, without a shuffle.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from pitchside.functions.csv_text import (
     strip_cr,
 )
 from pitchside.functions.paths import file_basename, is_hidden_name, under_prefix
-from pitchside.functions.values import trim_outer
+from pitchside.functions.values import computed_once, trim_outer
 from pitchside.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from pitchside.operators.landing import raw_zone_winners
 from pitchside.operators.parallelism import spread_records
@@ -85,20 +87,25 @@ def header_records(records: DataFrame, objects: DataFrame, small: bool) -> DataF
         "object_key",
         strip_bom(no_cr).alias("header_text"),
         no_cr.startswith(BOM).alias("has_bom"),
-        header_names("text").alias("header"),
+        computed_once(header_names("text")).alias("header"),
     )
 
 
+def _lower_ascii(name):
+    """Enough for the source names, and much faster than ``lower``, which knows all languages."""
+    return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+
 def header_layouts(hdr: DataFrame) -> DataFrame:
     """Header records (from ``header_records``) with, for each canonical
     column, the 1-based position of its source name in the header (0 when
     absent; names match case-insensitively, first match wins)."""
-    lower = F.transform(F.col("header"), lambda x: F.lower(x))
+    hdr = hdr.select("*", computed_once(F.transform("header", _lower_ascii)).alias("_lower"))
     positions = [
-        F.coalesce(F.array_position(lower, F.lit(src.lower())), F.lit(0)).cast("int").alias(pos)
+        F.coalesce(F.array_position("_lower", F.lit(src.lower())), F.lit(0)).cast("int").alias(pos)
         for src, pos in zip(SOURCE_NAMES, POSITION_COLUMNS)
     ]
-    return hdr.select("*", *positions)
+    return hdr.select("*", *positions).drop("_lower")
 
 
 def _finish_layouts(df: DataFrame) -> DataFrame:
@@ -127,18 +134,6 @@ def data_records(records: DataFrame, layouts: DataFrame, small: bool) -> DataFra
     return recs.join(_maybe_broadcast(layouts, small), "object_key", "inner")
 
 
-def parse_once(text) -> "F.Column":
-    """The record's fields, as a generator output so that each record is
-    parsed exactly once.
-
-    Nine columns and any later filter refer to the parsed array; a plain
-    projection would let the optimizer inline the parse into each of them
-    (and push filters below it). Exploding a one-element array keeps the
-    row count and is a barrier to both rewrites.
-    """
-    return F.explode(F.array(split_fields(text)))
-
-
 def map_columns(data: DataFrame, keep: tuple[str, ...] = ("object_key", "record_no")) -> DataFrame:
     """Mapped rows of mapped files: each canonical column takes the field under
     its source name in the file's own header (null when the record is
@@ -146,12 +141,10 @@ def map_columns(data: DataFrame, keep: tuple[str, ...] = ("object_key", "record_
     without its trailing CR, is kept as ``raw_text``."""
     text = strip_cr("text")
     mapped = data.where("mapped").select(*keep, text.alias("raw_text"), *POSITION_COLUMNS)
-    parsed = mapped.select("*", parse_once(F.col("raw_text")).alias("_fields"))
-    cols = [
-        trim_outer(F.when(F.col(p) > 0, F.try_element_at(F.col("_fields"), F.col(p)))).alias(c)
-        for c, p in zip(CANONICAL_NAMES, POSITION_COLUMNS)
-    ]
-    return parsed.select(*keep, "raw_text", *cols)
+    parsed = mapped.select("*", computed_once(split_fields("raw_text")).alias("_fields"))
+    values = F.transform(F.array(*POSITION_COLUMNS), lambda p: trim_outer(F.when(p > 0, F.try_element_at("_fields", p))))
+    picked = parsed.select(*keep, "raw_text", computed_once(values).alias("_values"))
+    return picked.select(*keep, "raw_text", *[F.col("_values")[k].alias(c) for k, c in enumerate(CANONICAL_NAMES)])
 
 
 def select_rename(df: DataFrame, mapping=None) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.functions.paths import folder_date
+from pitchside.functions.values import computed_once
 from pitchside.operators import coerce, records
 from pitchside.operators.loads import keep_latest_load_per_file, successful_loads
 from pitchside.operators.target import registered
@@ -135,10 +136,10 @@ def stage_rows(spark: SparkSession, content: DataFrame, planned: DataFrame, stag
     ``staging_dir`` with their load id and error, and return them."""
     deliveries = records.Deliveries(content, planned)
     mapped = deliveries.mapped(keep=("object_key", "record_no", "load_id"))
-    err = coerce.first_error()
-    bad_value = F.coalesce(*[F.when(err == t, F.col(c)) for c, t in zip(CANONICAL_NAMES, TARGET_VALUE_COLUMNS)])
+    checked = mapped.select("*", computed_once(coerce.first_error()).alias("_error"))
+    bad_value = F.coalesce(*[F.when(F.col("_error") == t, F.col(c)) for c, t in zip(CANONICAL_NAMES, TARGET_VALUE_COLUMNS)])
     typed = coerce.coerce_to_target(
-        mapped.withColumn("bad_value", bad_value), keep=("object_key", "record_no", "load_id", "bad_value")
+        checked.withColumn("bad_value", bad_value), keep=("object_key", "record_no", "load_id", "bad_value")
     )
     typed.select("object_key", "record_no", "load_id", *TARGET_VALUE_COLUMNS, "error", "bad_value").write.parquet(staging_dir)
     layouts = deliveries.layouts.select("object_key", "mapped", "missing")

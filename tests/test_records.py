@@ -6,7 +6,9 @@ import unicodedata
 
 import pytest
 
+from pitchside.operators import coerce
 from pitchside.plans import jobs, reports
+from pitchside.schema import CANONICAL_NAMES
 from tests import brute as B
 from tests.compare import diff, rows
 
@@ -46,6 +48,13 @@ def test_coerce_to_target(spark, case):
     check(reports.coerce_to_target(spark, folder), exp)
 
 
+def test_each_value_is_matched_once(spark):
+    mapped = spark.createDataFrame([("k", 2, *"123456789")], ["object_key", "record_no", *CANONICAL_NAMES])
+    accepted = coerce.coerce_to_target(mapped).where("error is null")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 9  # five counts, two forms of two decimals
+    assert accepted.drop("error").collect() == [("k", 2, 1, "2", "3", 4, 5, 6, 7, 8.0, 9.0)]
+
+
 def test_quarantine(spark, case):
     folder, _, _, mapped, _ = case
     exp = []
