@@ -3,6 +3,7 @@ jobs against their stated error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import models
 from pitchside.plans import reports
+from pitchside.schema import LISTING_SCHEMA, SOURCE_NAMES
 from pitchside.sources import tables
 from tests import brute as B
 from tests.compare import diff, norm, rows
@@ -61,6 +63,19 @@ def test_matches_regressions(spark, folder, accepted):
     check(reports.matches_regressions(spark, folder), exp)
 
 
+def test_dates_are_derived_per_file(spark, tmp_path):
+    time = dt.datetime(2025, 1, 3)
+    files = [(f"incoming/clubs/{day}/a.csv", 50, time, "e", "STANDARD") for day in ("2025/01/01", "2025/01/02", "2025/02/30")]
+    lines = [(f[0], n, text) for k, f in enumerate(files) for n, text in ((1, ",".join(SOURCE_NAMES)), (2, f"7,A,ENG,{5 - k},1,1,1,50,80"))]
+    spark.createDataFrame(files, LISTING_SCHEMA).write.parquet(f"{tmp_path}/bucket_objects.parquet")
+    spark.createDataFrame(lines, "object_key string, record_no bigint, text string").write.parquet(f"{tmp_path}/object_lines.parquet")
+    found = reports.matches_regressions(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    of_records = [step for step in plan if "Filter" in step and "(record_no" in step]
+    assert of_records and not any("gettimestamp" in step for step in of_records)
+    assert found.collect() == [(7, dt.date(2025, 1, 1), files[0][0], 5, dt.date(2025, 1, 2), files[1][0], 4)]
+
+
 def test_reconcile_source_target(spark, folder, accepted):
     listing = B.load(folder, "bucket_objects")
     hist = B.load(folder, "load_history")
