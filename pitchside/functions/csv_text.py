@@ -33,7 +33,8 @@ def _col(c: str | Column) -> Column:
 
 def strip_cr(text: str | Column) -> Column:
     """The record without a trailing carriage return."""
-    return F.regexp_replace(_col(text), "\r\\z", "")
+    text = _col(text)
+    return F.when(text.endswith("\r"), F.regexp_replace(text, "\r\\z", "")).otherwise(text)
 
 
 def strip_bom(text: str | Column) -> Column:
@@ -54,8 +55,10 @@ def _unquote(x: Column) -> Column:
 
 def split_fields(text: str | Column) -> Column:
     """The record's field values: unquoted, ``""`` decoded, empty fields null,
-    nothing trimmed. Call on text whose trailing CR is already removed."""
-    return F.transform(raw_fields(text), _unquote)
+    nothing trimmed. Call on text whose trailing CR is already removed. Most
+    records hold no quote; these are cut at the commas, without a pattern."""
+    plain = F.transform(F.split(_col(text), ","), lambda x: F.nullif(x, F.lit("")))
+    return F.when(_col(text).contains('"'), F.transform(raw_fields(text), _unquote)).otherwise(plain)
 
 
 def field_count(text: str | Column) -> Column:

@@ -38,8 +38,11 @@ def computed_once(value: Column) -> Column:
 
 
 def trim_outer(value: str | Column) -> Column:
-    """Drop leading and trailing characters U+0000 to U+0020; null stays null."""
-    return F.btrim(_col(value), F.lit(OUTER_CONTROL))
+    """Drop leading and trailing characters U+0000 to U+0020; null stays null.
+
+    Few values have any, and looking at both ends is much cheaper than trimming."""
+    v = _col(value)
+    return F.when((v < "!") | (F.substring(v, -1, 1) < "!"), F.btrim(v, F.lit(OUTER_CONTROL))).otherwise(v)
 
 
 def convert(value: str | Column, data_type: T.DataType) -> Column:

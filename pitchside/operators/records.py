@@ -142,7 +142,8 @@ def map_columns(data: DataFrame, keep: tuple[str, ...] = ("object_key", "record_
     text = strip_cr("text")
     mapped = data.where("mapped").select(*keep, text.alias("raw_text"), *POSITION_COLUMNS)
     parsed = mapped.select("*", computed_once(split_fields("raw_text")).alias("_fields"))
-    values = F.transform(F.array(*POSITION_COLUMNS), lambda p: trim_outer(F.when(p > 0, F.try_element_at("_fields", p))))
+    fields = F.transform(F.array(*POSITION_COLUMNS), lambda p: F.when(p > 0, F.try_element_at("_fields", p)))
+    values = F.transform(fields, trim_outer)
     picked = parsed.select(*keep, "raw_text", computed_once(values).alias("_values"))
     return picked.select(*keep, "raw_text", *[F.col("_values")[k].alias(c) for k, c in enumerate(CANONICAL_NAMES)])
 

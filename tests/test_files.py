@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from pitchside.functions.csv_text import field_count, has_quoted_line_break, split_fields
 from pitchside.functions.paths import file_basename
-from pitchside.functions.values import convert, fails
+from pitchside.functions.values import convert, fails, trim_outer
 from pitchside.operators.coerce import coerce_to_target, skip_bad_rows
 from pitchside.operators.frames import preview, select_rename, trim_values
 from pitchside.operators.landing import land_raw, skip_directory_markers
@@ -94,6 +94,14 @@ def test_split_fields_dialect(spark):
     assert multi == [False, False, True, False, False]
 
 
+def test_records_without_quotes_are_cut_at_commas_and_trimmed_only_where_needed(spark):
+    cases = {"a,,b": ["a", None, "b"], ",": [None, None], '"a",,""': ["a", None, None], " a\t,\x00b,\u00a0c": ["a", "b", "\u00a0c"], "\x01 ,é ": ["", "é"]}
+    df = spark.createDataFrame([(t,) for t in cases], "text string").select(F.transform(split_fields("text"), trim_outer).alias("fields"))
+    assert [r[0] for r in df.collect()] == list(cases.values())
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(text" in plan and "CASE WHEN" in plan[: plan.index("trim(")]
+
+
 def test_value_rules(spark):
     cases = [
         ("007", T.LongType(), 7, False),
