@@ -79,10 +79,12 @@ def _meeting_points(similarity: float) -> tuple[Column, Column]:
     return F.concat(F.slice("codes", 1, singles), F.zip_with(F.slice("codes", 1, pairs), F.slice("codes", 2, pairs), pair)), singles
 
 
-def _marks(codes: str, from_bit: int = 0) -> Column:
-    """64 bits, each telling whether an odd number of the words fall on it. Two
-    lines differ in at least as many words as their marks do in bits."""
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(c, from_bit).bitwiseAND(63).cast("int"))
+def _marks(codes: str, half: int) -> Column:
+    """Half 0 or 1 of 128 bits, each telling whether an odd number of the words fall
+    on it. Two lines differ in at least as many words as both halves do in bits.
+    With 64 bits, lines of over 100 words would all look alike."""
+    mine = lambda c: F.shiftright(c, 6).bitwiseAND(1).bitwiseXOR(F.lit(1 - half).cast("bigint"))
+    bit = lambda c: F.call_function("shiftleft", mine(c), c.bitwiseAND(63).cast("int"))
     return F.aggregate(codes, F.lit(0).cast("bigint"), lambda marks, c: marks.bitwiseXOR(bit(c)))
 
 
@@ -103,7 +105,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     lines = once(_lines(docs).where("doc is not null"), codes=_codes("s", rarity)).where(F.size("codes") >= max(least_words, 1))
     lines = stored(
         lines.select("doc", "line", F.xxhash64("s").alias("h"), F.xxhash64("codes").alias("set"), F.xxhash64(F.lit(1), "codes").alias("set2"),
-                     F.size("codes").alias("n"), _marks("codes").alias("marks"), _marks("codes", 6).alias("marks2"),
+                     F.size("codes").alias("n"), _marks("codes", 0).alias("marks"), _marks("codes", 1).alias("marks2"),
                      points.alias("points"), singles.alias("singles")), "lines")
     key = ["set", "set2"]
     # Equal sets count once, and get numbers in the order of their first lines.
@@ -124,14 +126,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         rest = F.when(F.col("k") < F.col("singles"), F.col("n") - F.col("k")).otherwise(F.col("n"))
         return some.select("id", "n", rest.alias("rest"), "marks", "marks2", *more, "code")
 
-    def few_differ(mine: Column, its: Column, words: Column) -> Column:
-        return F.bit_count(mine.bitwiseXOR(its)) <= F.lit((1 - similarity) / (1 + similarity)) * words + 1e-9
-
     def possible(one: str, other: str) -> Column:
         """Whether lengths, places of the shared word and marks allow the similarity."""
         (n, rest, *marks), (n2, rest2, *marks2) = ([F.col(f"{side}{c}") for c in ("n", "rest", "marks", "marks2")] for side in (one, other))
         near = F.least(rest, rest2) >= F.lit(similarity / (1 + similarity)) * (n + n2) - 1e-9
-        return near & few_differ(marks[0], marks2[0], n + n2) & few_differ(marks[1], marks2[1], n + n2)
+        differing = sum(F.bit_count(mine.bitwiseXOR(its)) for mine, its in zip(marks, marks2))
+        return near & (differing <= F.lit((1 - similarity) / (1 + similarity)) * (n + n2) + 1e-9)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """(id, doc, line, h) of lines similar enough to an earlier one; ``pairs`` has (id, id2)."""

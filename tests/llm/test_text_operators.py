@@ -228,6 +228,15 @@ def test_long_lines_with_common_rare_words_do_not_meet(spark):
     assert points.groupBy("point").count().where("count > 1").count() == 0
 
 
+def test_marks_tell_long_lines_apart(spark):
+    words = sentences(1, 600, 600)[0].split()
+    lines = [[f"{w}{k}" for k, w in enumerate(words[:150])], [f"{w}{k}" for k, w in enumerate(words[:149])], [f"other{k}" for k in range(150)]]
+    coded = table(spark, [" ".join(line) for line in lines]).select("doc_id", line_dedup._codes("text", F.lit(bytes(line_dedup.SLOTS))).alias("codes"))
+    marks = [r[1:] for r in coded.select("doc_id", line_dedup._marks("codes", 0), line_dedup._marks("codes", 1)).orderBy("doc_id").collect()]
+    near, far = (sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(marks[0], other)) for other in marks[1:])
+    assert near == 1 and far > 300 / 9
+
+
 def alike(one: str, other: str) -> bool:
     a, b = set(one.split()), set(other.split())
     return len(a & b) >= 0.8 * len(a | b) - 1e-9
