@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -18,6 +19,8 @@ from tokenizers import Tokenizer
 from pitchside.llm.batches import map_texts
 
 CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 400  # their words are in memory together
+STRINGS_AT_ONCE = 100  # per call of the tokenizer: its results take far more memory than the ids
 
 
 @lru_cache(1)  # a Python worker keeps its known words from task to task
@@ -36,8 +39,9 @@ def encoder(path: str):
     opens[[k for token, k in vocabulary.items() if token[0] == "\u0120"]] = True
     known: dict[str, bytes] = {}
 
-    def ids(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(texts: list[str]) -> Iterator[np.ndarray]:
+        for k in range(0, len(texts), STRINGS_AT_ONCE):
+            yield from [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts[k : k + STRINGS_AT_ONCE], add_special_tokens=False)]
 
     def learn(words: list[str]) -> None:
         if len(known) > CACHED_WORDS:
@@ -99,8 +103,8 @@ def pack(
             return task + batch
 
         def cut(doc_ids, texts):
-            for k in range(0, len(texts), 2000):
-                for doc, ids in zip(doc_ids[k : k + 2000], encode([t or "" for t in texts[k : k + 2000]])):
+            for k in range(0, len(texts), TEXTS_AT_ONCE):
+                for doc, ids in zip(doc_ids[k : k + TEXTS_AT_ONCE], encode([t or "" for t in texts[k : k + TEXTS_AT_ONCE]])):
                     ids += end
                     start, total = 0, len(ids) // 4
                     while start < total:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -157,6 +158,28 @@ def test_packed_ids_equal_the_tokenizer_s(spark):
         assert all(r["length"] in {1 << b for b in range(11)} and 4 * r["length"] == len(r["ids"]) for r in own)
 
 
+def test_tokenizer_gets_few_strings_at_a_time(monkeypatch):
+    path, sizes = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, strings, **options):
+            sizes.append(len(strings))
+            return self.tokenizer.encode_batch_fast(strings, **options)
+
+    monkeypatch.setattr(packing, "Tokenizer", SimpleNamespace(from_file=lambda file: Counted(Tokenizer.from_file(file))))
+    texts = [f"text{k} of its own words{k}" for k in range(1000)]
+    got = packing.encoder.__wrapped__(path)(texts)
+    plain = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert max(sizes) <= 100
+
+
 def test_functions_over_texts_get_few_at_a_time(spark):
     docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
     sizes = map_texts(docs, "n int", lambda: lambda ids, texts: iter([(len(ids),)])).collect()
