@@ -43,24 +43,27 @@ def _words(line: Column) -> Column:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """Level of each word slot, 0 to 127 by the logarithm of its count in all
-    texts: one byte a slot, however large the vocabulary."""
+    """Level of each word slot, 0 to 99 by the logarithm of its count in all
+    texts: one byte a slot, whose hexadecimal digits read as a decimal number."""
     words = docs.select(F.explode(_words(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")))).alias("w"))
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).count()
-    level = F.least(F.lit(127), F.floor(4 * F.log2("count"))).cast("int")
+    level = F.least(F.lit(99), F.floor(4 * F.log2("count"))).cast("int")
     found = counts.groupBy(level.alias("level")).agg(F.collect_list("slot").alias("slots"))
     levels = bytearray(SLOTS)
     for row in found.toLocalIterator():
         for slot in row["slots"]:
-            levels[slot] = row["level"]
+            levels[slot] = int(str(row["level"]), 16)
     return F.lit(bytes(levels))
 
 
 def _codes(line: str, rarity: Column) -> Column:
     """The line's distinct words as numbers, rarest first."""
+    # A constant, so Spark makes this array once and not for each line.
+    levels = F.split(F.regexp_replace(F.hex(rarity), "(..)(?=.)", "$1 "), " ").cast("array<bigint>")
+
     def code(h: Column) -> Column:
-        level = F.ascii(F.substring(rarity, (h.bitwiseAND(SLOTS - 1) + 1).cast("int"), F.lit(1)).cast("string"))
-        return F.call_function("shiftleft", level.cast("bigint"), F.lit(56)).bitwiseOR(F.shiftrightunsigned(h, 8))
+        level = F.coalesce(F.get(levels, h.bitwiseAND(SLOTS - 1).cast("int")), F.lit(0).cast("bigint"))
+        return F.call_function("shiftleft", level, F.lit(56)).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     hashes = F.array_distinct(F.transform(_words(F.col(line)), lambda w: F.xxhash64(w)))
     return F.sort_array(F.transform(hashes, code))

@@ -180,6 +180,14 @@ def test_tokenizer_gets_few_strings_at_a_time(monkeypatch):
     assert max(sizes) <= 100
 
 
+def test_commoner_words_come_later_in_a_line(spark):
+    docs = table(spark, ["often seldom once", *["often seldom"] * 30, *["often"] * 3000])
+    rarity = line_dedup._rarity(docs)
+    first = docs.where("doc_id = 0").select(line_dedup._codes("text", rarity).alias("codes")).first()["codes"]
+    hashes = {r["h"] % 2**64 >> 8: r["w"] for r in spark.createDataFrame([(w,) for w in ("often", "seldom", "once")], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
+    assert [(hashes[c % 2**56], c >> 56) for c in first] == [("once", 0), ("seldom", 19), ("often", 46)]
+
+
 def test_functions_over_texts_get_few_at_a_time(spark):
     docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
     sizes = map_texts(docs, "n int", lambda: lambda ids, texts: iter([(len(ids),)])).collect()
